@@ -115,7 +115,7 @@ l AS (SELECT DISTINCT order_item_id, order_item_order_id AS order_id,
              CAST(round(order_item_subtotal, 2) AS DECIMAL(20,2)) AS amount FROM order_items),
 t AS (SELECT o.order_customer_id AS customer_id, o.order_id, sum(l.amount) AS total
       FROM o JOIN l ON l.order_id = o.order_id GROUP BY 1, 2)
-SELECT customer_id, count(*) AS orders, CAST(quantile_cont(total, 0.5) AS DECIMAL(20,3)) AS median_total
+SELECT customer_id, count(*) AS orders, CAST(quantile_cont(CAST(total AS DOUBLE), 0.5) AS DECIMAL(20,3)) AS median_total
 FROM t GROUP BY 1
 """
 
