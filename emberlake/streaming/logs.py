@@ -216,7 +216,7 @@ STREAM_REQUESTS_PER_IP_SQL = r"""
 WITH raw AS (SELECT DISTINCT file_name, line_no, line FROM access_log),
 m AS (SELECT regexp_extract(line,
         '^(\S+) (\S+) (\S+) \[(\d{2}/[A-Za-z]{3}/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4})\] "(\S+) (\S+) (\S+)" (\d{3}) (\d+)',
-        ['ip', 't']) AS g FROM raw),
+        ['ip', 'identd', 'user_id', 't']) AS g FROM raw),
 r AS (SELECT g.ip, strptime(g.t, '%d/%b/%Y:%H:%M:%S %z') AS ts FROM m WHERE g.ip <> '')
 SELECT time_bucket(INTERVAL 1 minute, ts) AS window_start,
        time_bucket(INTERVAL 1 minute, ts) + INTERVAL 1 minute AS window_end, ip, count(*) AS requests
