@@ -45,8 +45,8 @@ def corrupt_order_lines(spark: SparkSession, path: str, schema: str, parsed_dir:
     parsed, corrupt = read_json_records(spark, path, schema)
     if parsed_dir is not None:
         parsed.write.mode("errorifexists").parquet(parsed_dir)
-    return corrupt.select(F.regexp_extract("corrupt_record", r'"order_id":\s*(-?\d+)', 1)
-                          .try_cast("bigint").alias("order_id"), "corrupt_record")
+    recovered = F.regexp_extract("corrupt_record", r'"order_id":\s*(-?\d+)', 1).try_cast("bigint")
+    return corrupt.select(F.coalesce(F.col("order_id"), recovered).alias("order_id"), "corrupt_record")
 
 
 def fill_blank_fields(lines: DataFrame, sep: str = ",", col: str = "value") -> DataFrame:
