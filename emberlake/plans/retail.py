@@ -511,17 +511,26 @@ FROM x GROUP BY ROLLUP (department_id, category_id)
 
 
 def revenue_cube_status_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue and order counts for every subset of (status, month, department)."""
+    """Revenue and order counts for every subset of (status, month, department).
+
+    Lines are first combined per (order, department); the cube then expands one row per
+    order and department instead of one per line, and the distinct order count works on
+    those rows.
+    """
     o = orders(spark, data_dir).select(
         "order_id", "order_status", utc_month_start("order_date").alias("order_month"))
-    x = lines_with_department(spark, data_dir).join(o, "order_id")
+    per_order_dept = (lines_with_department(spark, data_dir)
+                      .groupBy("order_id", "department_name")
+                      .agg(F.sum("amount").alias("_sum"), F.count(F.lit(1)).alias("_n"),
+                           F.min("amount").alias("_min"), F.max("amount").alias("_max")))
+    x = per_order_dept.join(o, "order_id")
     dims = ["order_status", "order_month", "department_name"]
     return (x.cube(*dims)
             .agg(F.grouping_id(*dims).cast("int").alias("grouping_id"),
-                 F.sum("amount").cast(MONEY).alias("revenue"),
+                 F.sum("_sum").cast(MONEY).alias("revenue"),
                  F.count_distinct("order_id").alias("order_count"),
-                 F.min("amount").alias("min_amount"), F.max("amount").alias("max_amount"),
-                 F.avg("amount").cast("double").alias("avg_amount")))
+                 F.min("_min").alias("min_amount"), F.max("_max").alias("max_amount"),
+                 (F.sum("_sum") / F.sum("_n")).cast("double").alias("avg_amount")))
 
 
 REVENUE_CUBE_STATUS_MONTH_SQL = f"""
