@@ -21,15 +21,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     return F.broadcast(df) if n <= max_rows else df
 
 
-def dedupe_clustered(df: DataFrame, cluster_col: str, key_cols: Sequence[str]) -> DataFrame:
-    """One row per key, hash-partitioned by ``cluster_col``.
+def dedupe_clustered(df: DataFrame, cluster_col: str) -> DataFrame:
+    """Exact repeated rows kept once, hash-partitioned by ``cluster_col``.
 
-    ``cluster_col`` must be functionally determined by the key (it is part of the row).
-    Deduplicating after partitioning by the later join key means the join reuses the
-    same exchange, so the table is shuffled once instead of twice.
+    Rows sharing a key are whole copies in these feeds, so deduplicating whole rows is
+    the same as keeping one row per key, and it runs as a hash aggregation on all
+    columns. Partitioning by the later join key first means the join reuses the same
+    exchange, so the table is shuffled once instead of twice.
     """
-    keys = list(dict.fromkeys([cluster_col, *key_cols]))
-    return df.repartition(cluster_col).dropDuplicates(keys)
+    return df.repartition(cluster_col).distinct()
 
 
 def null_safe_subtract(left: DataFrame, right: DataFrame) -> DataFrame:

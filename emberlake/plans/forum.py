@@ -20,7 +20,7 @@ LANGUAGE_SPREAD = 50_000
 
 
 def posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "posts").dropDuplicates(["post_id"])
+    return read_table(spark, data_dir, "posts").distinct()
 
 
 def question_best_answer(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from emberlake.sources.tables import read_table
 
 def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The access log with lines shipped twice kept once."""
-    return read_table(spark, data_dir, "access_log").dropDuplicates(["file_name", "line_no"])
+    return read_table(spark, data_dir, "access_log").distinct()
 
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:

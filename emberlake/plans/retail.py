@@ -422,7 +422,7 @@ FROM customers WHERE starts_with(customer_fname, 'M') GROUP BY customer_city, cu
 
 def dedupe_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per order id from the re-sending feed, values unchanged."""
-    return read_table(spark, data_dir, "shop_orders").dropDuplicates(["order_id"])
+    return read_table(spark, data_dir, "shop_orders").distinct()
 
 
 DEDUPE_ORDERS_SQL = "SELECT DISTINCT * FROM shop_orders"

@@ -19,7 +19,7 @@ from emberlake.sources.tables import read_table
 def orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """order_id, order_date, order_day, order_customer_id, order_status (normalised)."""
     raw = read_table(spark, data_dir, "shop_orders")
-    return (dedupe_clustered(raw, "order_id", ["order_id"])
+    return (dedupe_clustered(raw, "order_id")
             .select("order_id", "order_date", utc_date("order_date").alias("order_day"),
                     "order_customer_id", norm_status("order_status").alias("order_status")))
 
@@ -27,7 +27,7 @@ def orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """order_item_id, order_id, product_id, quantity, subtotal, price, amount."""
     raw = read_table(spark, data_dir, "order_items")
-    return (dedupe_clustered(raw, "order_item_order_id", ["order_item_id"])
+    return (dedupe_clustered(raw, "order_item_order_id")
             .select("order_item_id",
                     F.col("order_item_order_id").alias("order_id"),
                     F.col("order_item_product_id").alias("product_id"),

@@ -32,7 +32,7 @@ def postal_code(c: str | Column) -> Column:
 
 def typed_trips(trips: DataFrame) -> DataFrame:
     """Trips with repeated ids kept once, parsed start_ts and end_ts, and a clean zip_code."""
-    return (trips.dropDuplicates(["trip_id"])
+    return (trips.distinct()
             .withColumn("start_ts", parse_us_time("start_date"))
             .withColumn("end_ts", parse_us_time("end_date"))
             .withColumn("zip_code", postal_code("zip_code")))
