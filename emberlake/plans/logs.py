@@ -208,8 +208,8 @@ def customer_activity_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("user_id").alias("customer_id"), F.col("request_time").alias("event_time"),
         F.lit("request").alias("kind"), F.col("endpoint").alias("detail"))
     events = o.unionByName(r)
-    hour = F.floor(F.unix_seconds("event_time") / 3600)
-    return number_within_key(events, "customer_id", ["event_time", "kind", "detail"], hour, "seq")
+    day = F.floor(F.unix_seconds("event_time") / 86400)
+    return number_within_key(events, "customer_id", ["event_time", "kind", "detail"], day, "seq")
 
 
 # Reference SQL (DuckDB) for the parsed-request jobs.
