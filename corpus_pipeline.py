@@ -20,7 +20,7 @@ from emberlake.llm.tables import stored
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents whose nearest labelled neighbours are mostly of low quality."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "quality")
-    return good_documents(docs, fit_quality(docs.select("doc_id", "text").join(labels, "doc_id")))
+    return good_documents(docs, fit_quality(docs, labels))
 
 
 def drop_line_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -96,19 +96,20 @@ def _all_features(texts: pa.Array) -> np.ndarray:
     return np.vstack(rows) if rows else np.zeros((0, FEATURES), dtype=np.float32)
 
 
-def fit_quality(labelled: DataFrame, most_examples: int = MOST_EXAMPLES, dimensions: int = DIMENSIONS,
-                neighbours: int = NEIGHBOURS) -> QualityModel:
-    """Learns from rows ``doc_id, text, quality`` (0 or 1; others are ignored).
-
-    At most ``most_examples`` rows are used, those with the smallest hashes of their id, half
-    of them of each label as far as there are so many. Executors turn texts into term
-    counts; only these bounded rows reach the driver, which finds the latent dimensions.
+def fit_quality(docs: DataFrame, labels: DataFrame, most_examples: int = MOST_EXAMPLES,
+                dimensions: int = DIMENSIONS, neighbours: int = NEIGHBOURS) -> QualityModel:
+    """Learns from the texts of ``docs`` whose ``doc_id`` has a ``quality`` (0 or 1) in ``labels``.
+
+    At most ``most_examples`` labels are used, those with the smallest hashes of their id, half
+    of them of each kind as far as there are so many. They are picked by id, so other texts
+    are never shuffled. Executors turn the texts into term counts; only these bounded rows
+    reach the driver, which finds the latent dimensions.
     """
-    rows = labelled.where("quality in (0, 1) and text is not null").select("doc_id", "text", "quality")
-    order = [F.xxhash64("doc_id"), "doc_id"]
-    keys = [rows.where(F.col("quality") == q).select("doc_id", "quality").orderBy(*order).limit(most_examples // 2)
+    known = (labels.where("quality in (0, 1)").select("doc_id", F.col("quality").cast("int").alias("quality"))
+             .join(docs.where("text is not null").select("doc_id").distinct(), "doc_id"))
+    keys = [known.where(F.col("quality") == q).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_examples // 2)
             for q in (0, 1)]
-    chosen = rows.join(F.broadcast(keys[0].union(keys[1])), ["doc_id", "quality"])
+    chosen = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(keys[0].union(keys[1])), "doc_id")
 
     def run(batches):
         for batch in batches:
@@ -116,7 +117,7 @@ def fit_quality(labelled: DataFrame, most_examples: int = MOST_EXAMPLES, dimensi
             yield pa.RecordBatch.from_arrays([pa.array([r.tobytes() for r in x], pa.binary()), batch.column(1), batch.column(2)],
                                              ["counts", "quality", "doc_id"])
 
-    got = (chosen.select("text", F.col("quality").cast("int").alias("quality"), F.col("doc_id").cast("long").alias("doc_id"))
+    got = (chosen.select("text", "quality", F.col("doc_id").cast("long").alias("doc_id"))
            .mapInArrow(run, "counts binary, quality int, doc_id long").toArrow().sort_by([("doc_id", "ascending"), ("quality", "ascending")]))
     labels = np.array(got["quality"].to_pylist(), dtype=np.float32)
     if not len(labels):

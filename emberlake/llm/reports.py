@@ -43,7 +43,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document; a third of the labels is held out for testing."""
     docs = _read(spark, data_dir, "documents")
     labels = _read(spark, data_dir, "labels").where(~_held_out(3, 1)).select("doc_id", "quality")
-    model = fit_quality(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = fit_quality(docs, labels)
     return (score_quality(docs, model, ["doc_id"])
             .select("doc_id", _held_out(3, 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")))
 
