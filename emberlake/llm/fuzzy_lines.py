@@ -60,7 +60,7 @@ def line_profiles(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
 
 
 def word_codes(lines: DataFrame) -> DataFrame:
-    """``node, words``: each line with one character per word, for edit distances in words."""
+    """``node, full``: each line with one character per word, for edit distances in words."""
     def run(batches):
         for batch in batches:
             out = []
@@ -68,9 +68,9 @@ def word_codes(lines: DataFrame) -> DataFrame:
                 words = split_plain_words(chunk)
                 codes = (words.hashes % np.uint64(0xF0000) + np.uint64(0x10000)).astype("<u4")
                 out += [codes[lo:hi].tobytes().decode("utf-32-le") for lo, hi in zip(words.bounds[:-1], words.bounds[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, pa.string())], ["node", "words"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, pa.string())], ["node", "full"])
 
-    return lines.mapInArrow(run, "node long, words string")
+    return lines.mapInArrow(run, "node long, full string")
 
 
 def _blocks(simhash: str, radius: int = RADIUS, blocks: int = BLOCKS):
@@ -113,21 +113,19 @@ def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, radius: int
     def near(s: str, t: str) -> Column:
         return F.bit_count(F.col(s).bitwiseXOR(F.col(t))) <= radius
 
-    def confirm(pairs: DataFrame) -> DataFrame:
-        wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-        at = nodes.join(wanted, "node").select("node", "first.*")
-        found = at.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("node", "line_no")).alias("lines"))
+    def details(wanted: DataFrame) -> DataFrame:
+        found = (nodes.join(wanted, "node").select("node", "first.*").groupBy("doc_id", "text_hash")
+                 .agg(F.collect_list(F.struct("node", "line_no")).alias("lines")))
         same = docs["doc_id"].eqNullSafe(found["doc_id"]) & (docs["text_hash"] == found["text_hash"])
-        lines = docs.join(found, same).select(F.split("text", "\n").alias("all"), F.explode("lines").alias("l"))
-        texts = stored(word_codes(lines.select("l.node", F.get("all", F.col("l.line_no")).alias("line")))
-                       .dropDuplicates(["node"]), "candidate-lines")
-        most = F.floor(F.greatest(F.length("s"), F.length("t")) * (1 - similarity)).cast("int")
-        edits = F.call_function("levenshtein", F.col("s"), F.col("t"), most)
-        return (pairs.join(texts.toDF("a", "s"), "a").join(texts.toDF("b", "t"), "b")
-                .where(edits >= 0).select("a", "b"))
+        texts = docs.join(found, same).select(F.split("text", "\n").alias("all"), F.explode("lines").alias("l"))
+        return word_codes(texts.select("l.node", F.get("all", F.col("l.line_no")).alias("line"))).dropDuplicates(["node"])
+
+    def linked(x: str, y: str) -> Column:
+        most = F.floor(F.greatest(F.length(x), F.length(y)) * (1 - similarity)).cast("int")
+        return F.call_function("levenshtein", F.col(x), F.col(y), most) >= 0
 
     entries = nodes.select("node", F.explode(_blocks("simhash", radius)).alias("bucket"))
-    groups = linked_groups(entries, nodes.select("node", F.col("simhash").alias("sign")), near, confirm)
+    groups = linked_groups(entries, nodes.select("node", F.col("simhash").alias("sign")), near, details, linked)
     placed = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     kept = placed.groupBy("component").agg(F.min("first").alias("kept"), F.sum("n").alias("all")).where("all > 1")
     repeats = placed.join(kept, "component").select(F.col("node").alias("digest"), "kept")

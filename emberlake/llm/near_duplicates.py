@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +18,15 @@ WORDS = 5
 SIMILARITY_PERCENT = 75
 BANDS = 32
 ROWS = 4
-# Of 128 one-bit signature places, links at 75 % similarity differ in 16 on average
-# (standard deviation 3.7); pairs that differ in more than 40 can't be links in practice.
-SIGNATURE_RADIUS = 40
+# Signatures hold four bits of each of 512 minima. Of these, links at 75 % similarity differ in
+# 120 on average (standard deviation 9.6); pairs that differ in more than 165 can't be links in
+# practice, and pairs at 50 % similarity differ in 240.
+SIGNATURE_MINIMA = 512
+SIGNATURE_RADIUS = 165
 
 _rng = np.random.Generator(np.random.PCG64(7))
-_FACTORS = _rng.integers(0, 2**32, BANDS * ROWS, dtype=np.uint32) | np.uint32(1)
-_SHIFTS = _rng.integers(0, 2**32, BANDS * ROWS, dtype=np.uint32)
+_FACTORS = _rng.integers(0, 2**32, SIGNATURE_MINIMA, dtype=np.uint32) | np.uint32(1)
+_SHIFTS = _rng.integers(0, 2**32, SIGNATURE_MINIMA, dtype=np.uint32)
 
 
 def minima(shingles: np.ndarray) -> np.ndarray:
@@ -51,9 +54,10 @@ def _digest(shingles: np.ndarray) -> int:
 
 
 def shingle_profiles(docs: DataFrame, words: int = WORDS) -> DataFrame:
-    """``doc_id, text_hash, n_shingles, node, bands, sign0, sign1`` per row of ``docs``.
+    """``doc_id, text_hash, n_shingles, node, bands, sign`` per row of ``docs``.
 
-    ``node`` stands for the text's shingle set and is null where there is none.
+    ``node`` stands for the text's shingle set and is null where there is none. ``sign`` has four
+    numbers for each 64 minima, one for each of their bits that it keeps.
     """
     def run(batches):
         weights = U64(1) << np.arange(64, dtype=np.uint64)
@@ -64,40 +68,42 @@ def shingle_profiles(docs: DataFrame, words: int = WORDS) -> DataFrame:
                 if not len(s):
                     nodes.append(None)
                     bands.append(None)
-                    signs.append((None, None))
+                    signs.append(None)
                     continue
                 m = minima(s).astype(np.uint64)
                 keys = np.arange(1, BANDS + 1, dtype=np.uint64)
-                for row in m.reshape(BANDS, ROWS).T:
+                for row in m[:BANDS * ROWS].reshape(BANDS, ROWS).T:
                     keys = mix(keys ^ (row + (keys << U64(32))))
-                bits = (mix(m) >> U64(63)).reshape(2, 64)
+                planes = (mix(m).reshape(-1, 1, 64) >> np.arange(60, 64, dtype=np.uint64).reshape(1, 4, 1)) & U64(1)
                 nodes.append(_digest(s))
                 bands.append(keys.astype(np.int64))
-                signs.append(tuple((bits * weights).sum(axis=1, dtype=np.uint64).astype(np.int64).tolist()))
+                signs.append((planes * weights).sum(axis=2, dtype=np.uint64).astype(np.int64).ravel())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
-                 pa.array(bands, pa.list_(pa.int64())), pa.array([s[0] for s in signs], pa.int64()),
-                 pa.array([s[1] for s in signs], pa.int64())],
-                ["doc_id", "text_hash", "n_shingles", "node", "bands", "sign0", "sign1"])
+                 pa.array(bands, pa.list_(pa.int64())), pa.array(signs, pa.list_(pa.int64()))],
+                ["doc_id", "text_hash", "n_shingles", "node", "bands", "sign"])
 
     text = F.col("text").cast("string")
     return docs.select(F.col("doc_id").cast("long"), F.xxhash64(text), text).mapInArrow(
-        run, "doc_id long, text_hash long, n_shingles long, node long, bands array<long>, sign0 long, sign1 long")
+        run, "doc_id long, text_hash long, n_shingles long, node long, bands array<long>, sign array<long>")
 
 
 def _full_sets(named: DataFrame, words: int) -> DataFrame:
-    """``node, shingles`` for rows ``node, text`` whose text has that node's set."""
+    """``node, full`` for rows ``node, text`` whose text has that node's set.
+
+    Shingles keep 32 bits here, enough to tell those of two documents apart.
+    """
     def run(batches):
         for batch in batches:
             nodes, sets = [], []
             for node, s in zip(batch.column(0).to_pylist(), _sets(batch.column(1), words)):
                 if len(s) and _digest(s) == node:
                     nodes.append(node)
-                    sets.append(s.astype(np.int64))
+                    sets.append((s >> U64(32)).astype(np.uint32).view(np.int32))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(nodes, pa.int64()), pa.array(sets, pa.list_(pa.int64()))], ["node", "shingles"])
+                [pa.array(nodes, pa.int64()), pa.array(sets, pa.list_(pa.int32()))], ["node", "full"])
 
-    return named.mapInArrow(run, "node long, shingles array<long>").dropDuplicates(["node"])
+    return named.mapInArrow(run, "node long, full array<int>").dropDuplicates(["node"])
 
 
 def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
@@ -119,23 +125,23 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = SIMILARI
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     profiles = stored(shingle_profiles(docs, words), "shingle-profiles")
     nodes = stored(profiles.where("doc_id is not null and node is not null")
-                   .groupBy("node", "bands", "sign0", "sign1").agg(F.min("doc_id").alias("doc_id")), "shingle-sets")
+                   .groupBy("node", "bands", "sign").agg(F.min("doc_id").alias("doc_id")), "shingle-sets")
     entries = nodes.select("node", F.explode("bands").alias("bucket"))
-    signs = nodes.select("node", F.struct("sign0", "sign1").alias("sign"))
 
     def near(s: str, t: str) -> Column:
-        differ = [F.bit_count(F.col(f"{s}.{part}").bitwiseXOR(F.col(f"{t}.{part}"))) for part in ("sign0", "sign1")]
-        return differ[0] + differ[1] <= SIGNATURE_RADIUS
+        differ = [F.get(s, F.lit(i)).bitwiseXOR(F.get(t, F.lit(i))) for i in range(SIGNATURE_MINIMA // 16)]
+        minima = [reduce(lambda x, y: x.bitwiseOR(y), differ[i:i + 4]) for i in range(0, len(differ), 4)]
+        return reduce(lambda x, y: x + y, [F.bit_count(m) for m in minima]) <= SIGNATURE_RADIUS
 
-    def confirm(pairs: DataFrame) -> DataFrame:
-        wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    def details(wanted: DataFrame) -> DataFrame:
         named = nodes.select("node", "doc_id").join(wanted, "node")
-        sets = stored(_full_sets(docs.join(named, "doc_id").select("node", "text"), words), "candidate-sets")
-        both = F.size(F.array_intersect("s", "t")).cast("long")
-        return (pairs.join(sets.toDF("b", "t"), "b").join(sets.toDF("a", "s"), "a")
-                .where(100 * both >= percent * (F.size("s") + F.size("t") - both)).select("a", "b"))
+        return _full_sets(docs.join(named, "doc_id").select("node", "text"), words)
+
+    def linked(x: str, y: str) -> Column:
+        both = F.size(F.array_intersect(x, y)).cast("long")
+        return 100 * both >= percent * (F.size(x) + F.size(y) - both)
 
-    groups = linked_groups(entries, signs, near, confirm)
+    groups = linked_groups(entries, nodes.select("node", "sign"), near, details, linked)
     named = nodes.select("node", "doc_id").join(groups, "node")
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     placed = (nodes.select("node", F.col("doc_id").alias("first")).join(groups, "node", "left").join(smallest, "component", "left")
