@@ -17,30 +17,25 @@ def linked_groups(entries: DataFrame, prints: DataFrame, near: Callable[[str, st
 
     ``entries`` holds ``bucket, node``; ``prints`` has one row per node with ``node`` and its
     fingerprint in ``sign``. ``near(s, t)`` is a cheap condition on two fingerprint columns,
-    true for every link. ``details`` adds a column ``full`` to a table of nodes, and
+    true for every link. ``details`` gives ``node, full`` for a table of nodes, and
     ``linked(x, y)`` decides on two of these.
 
-    First every node is compared with two nodes of each of its buckets, the smallest and a
-    random one. That is linear in the entries, and as buckets differ in the random one, it
-    joins large groups of near copies. Only where a bucket still holds nodes of different
+    First every node is compared with two nodes of each of its buckets, the smallest and the
+    largest. That is linear in the entries and joins large groups of near copies. Only where a bucket still holds nodes of different
     components are those compared across components. So every pair in a bucket is either
     compared or already connected, and no link is lost. Fingerprints are compared inside that
     join, which adaptive execution can split where a bucket is large.
     """
     heads = (entries.groupBy("bucket")
-             .agg(F.min("node").alias("head"), F.max("node").alias("last"),
-                  F.min_by("node", F.xxhash64("node", "bucket")).alias("other"))
-             .where("head < last").select("bucket", "head", "other"))
+             .agg(F.min("node").alias("head"), F.max("node").alias("other")).where("head < other"))
     shared = stored(entries.join(heads.hint("shuffle_hash"), "bucket"), "buckets")
-    known = stored(details(shared.select("node").distinct()).join(prints, "node").select("node", "sign", "full"), "candidates")
-    signs = known.select("node", "sign")
     tried = (shared.select("node", F.explode(F.array("head", "other")).alias("head")).where("node != head")
              .select(F.least("node", "head").alias("a"), F.greatest("node", "head").alias("b")).distinct())
-    firsts = (tried.join(signs.toDF("a", "s"), "a").join(signs.toDF("b", "t"), "b")
+    firsts = (tried.join(prints.toDF("a", "s"), "a").join(prints.toDF("b", "t"), "b")
               .where(near("s", "t")).select("a", "b").checkpoint())
-    full = known.select("node", "full")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
+        full = stored(details(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()), "candidates")
         return (pairs.join(full.toDF("a", "x"), "a").join(full.toDF("b", "y"), "b")
                 .where(linked("x", "y")).select("a", "b"))
 
@@ -50,9 +45,11 @@ def linked_groups(entries: DataFrame, prints: DataFrame, near: Callable[[str, st
               .select("bucket", "node", F.coalesce("component", "node").alias("component")))
     mixed = (placed.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
              .where("lo < hi").select("bucket"))
-    rest = placed.join(mixed, "bucket").join(signs, "node").select("bucket", "node", "component", "sign")
+    rest = placed.join(mixed, "bucket").join(prints, "node").select("bucket", "node", "component", "sign")
     one, two = rest.toDF("bucket", "a", "_a", "s"), rest.toDF("bucket", "b", "_b", "t")
     across = (one.join(two, "bucket").where((F.col("_a") < F.col("_b")) & near("s", "t"))
-              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint())
+    if across.isEmpty():
+        return groups
     return connected_components(groups.select(F.col("component").alias("a"), F.col("node").alias("b"))
                                 .union(confirmed(across)))
