@@ -6,8 +6,6 @@ inside whole-stage code generation.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -94,23 +92,3 @@ def haversine_miles(lat1, lon1, lat2, lon2, radius: Column | float | None = None
 
 def is_integer_text(c: str | Column) -> Column:
     return col(c).rlike(r"^-?[0-9]+$")
-
-
-def normal_cdf(x: Column) -> Column:
-    """Standard normal distribution function via the error function."""
-    return 0.5 * (1 + erf(x / math.sqrt(2.0)))
-
-
-def erf(x: Column) -> Column:
-    """Error function from a Chebyshev fit of ``erfc`` (fractional error below 1.2e-7).
-
-    Spark has no built-in ``erf``; this keeps the distribution function a column
-    expression instead of a Python call per row.
-    """
-    z = F.abs(x)
-    t = 1.0 / (1.0 + 0.5 * z)
-    poly = (-z * z - 1.26551223 + t * (1.00002368 + t * (0.37409196 + t * (0.09678418 + t * (
-        -0.18628806 + t * (0.27886807 + t * (-1.13520398 + t * (1.48851587 + t * (
-            -0.82215223 + t * 0.17087277)))))))))
-    erfc = t * F.exp(poly)
-    return F.when(x >= 0, 1 - erfc).otherwise(erfc - 1)

@@ -79,17 +79,18 @@ def running_sums_descending(df: DataFrame, order_col: str, sum_cols: Sequence[st
     ``order_col`` should be unique (pre-aggregate ties first). The table is
     range-partitioned on the order, written to the checkpoint directory so both passes
     see the same partitions, and summed inside each partition with pandas; each
-    partition's offset comes from a small per-partition total. No step puts the whole
-    table in one task.
+    partition's offset comes from a small per-partition total. Rows carry the number of their
+    partition, so the result can be united with others. No step puts the whole table in
+    one task.
     """
-    from pyspark import TaskContext
     from pyspark.sql.types import DoubleType, StructField, StructType
 
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n, F.col(order_col).desc())
-              .sortWithinPartitions(F.col(order_col).desc()).checkpoint())
-    totals = (ranged.groupBy(F.spark_partition_id().alias("_p"))
+              .sortWithinPartitions(F.col(order_col).desc())
+              .withColumn("_p", F.spark_partition_id()).checkpoint())
+    totals = (ranged.groupBy("_p")
               .agg(*[F.sum(c).alias(c) for c in sum_cols]).collect())
     by_part = {r["_p"]: r for r in totals}
     offsets, acc = {}, {c: 0.0 for c in sum_cols}
@@ -97,15 +98,18 @@ def running_sums_descending(df: DataFrame, order_col: str, sum_cols: Sequence[st
         offsets[p] = dict(acc)
         for c in sum_cols:
             acc[c] += float(by_part[p][c] or 0.0)
-    schema = StructType(ranged.schema.fields + [StructField(f"cum_{c}", DoubleType()) for c in sum_cols])
+    schema = StructType(df.schema.fields + [StructField(f"cum_{c}", DoubleType()) for c in sum_cols])
 
     def run(batches):
-        pid = TaskContext.get().partitionId()
-        base = dict(offsets.get(pid, {c: 0.0 for c in sum_cols}))
+        base = None
         for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            base = dict(offsets[pdf["_p"].iloc[0]]) if base is None else base
+            pdf = pdf.drop(columns="_p")
             for c in sum_cols:
                 cs = pdf[c].astype("float64").cumsum() + base[c]
-                base[c] = float(cs.iloc[-1]) if len(cs) else base[c]
+                base[c] = float(cs.iloc[-1])
                 pdf[f"cum_{c}"] = cs
             yield pdf
 

@@ -86,7 +86,7 @@ def pagerank_fixed_rounds(spark: SparkSession, links: DataFrame, rounds: int = 1
 
 
 def pagerank_converged(spark: SparkSession, vertex_ids: DataFrame, edges: DataFrame,
-                       tol: float = 0.001, max_rounds: int = 200,
+                       tol: float = 0.001,
                        checkpoint_every: int = 5) -> tuple[DataFrame, int]:
     """PageRank of every vertex until no rank moves by more than ``tol`` in a round.
 
@@ -101,7 +101,7 @@ def pagerank_converged(spark: SparkSession, vertex_ids: DataFrame, edges: DataFr
     ids = vertex_ids.select("id").distinct().checkpoint()
     ranks = ids.withColumn("rank", F.lit(1.0))
     rounds = 0
-    while rounds < max_rounds:
+    while True:
         contribs = (weighted.join(ranks.withColumnRenamed("id", "src"), "src")
                     .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("rank") * F.col("_f")).alias("s")))
         new = (ids.join(contribs, "id", "left")

@@ -32,19 +32,19 @@ def weighted_points(points: DataFrame, coords: Sequence[str]) -> DataFrame:
 
 
 def lloyd(points: DataFrame, coords: Sequence[str], centres: Sequence[Sequence[float]],
-          max_rounds: int, tol: float, strict: bool = False,
+          max_rounds: int | None, tol: float, strict: bool = False,
           integer_means: bool = False) -> tuple[list[list[float]], int, bool]:
     """Run Lloyd rounds from ``centres`` over weighted points (columns ``coords`` and ``_w``).
 
     A round assigns every point to its nearest centre and moves each centre to its
     members' mean (truncated to an integer when ``integer_means``); an empty cluster
     keeps its centre. Stops when the summed squared movement is at most ``tol`` (below
-    it when ``strict``) or after ``max_rounds``. Returns (centres, rounds, converged).
+    it when ``strict``) or after ``max_rounds``, if that is given. Returns (centres, rounds, converged).
     """
     centres = [list(map(float, c)) for c in centres]
     pts = points.checkpoint()
     rounds, converged = 0, False
-    while rounds < max_rounds:
+    while max_rounds is None or rounds < max_rounds:
         assigned = pts.withColumn("_c", nearest_centre(coords, centres))
         aggs = [F.sum(F.col(c) * F.col("_w")).alias(f"_s{j}") for j, c in enumerate(coords)]
         rows = assigned.groupBy("_c").agg(F.sum("_w").alias("_n"), *aggs).collect()

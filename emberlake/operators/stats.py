@@ -82,7 +82,7 @@ def chi_square_independence(df: DataFrame, a: str, b: str) -> tuple[float, int]:
     cols = cells.groupBy(b).agg(F.sum("_o").alias("_c"))
     joined = cells.join(rows, a).join(cols, b)
     s, n, n_rows, n_cols = joined.agg(
-        F.sum(F.col("_o") * F.col("_o") / (F.col("_r") * F.col("_c"))), F.sum("_o"),
+        F.sum(F.col("_o").cast("double") / F.col("_r") * (F.col("_o").cast("double") / F.col("_c"))), F.sum("_o"),
         F.count_distinct(a), F.count_distinct(b)).collect()[0]
     if not n:
         return float("nan"), 0
@@ -92,7 +92,7 @@ def chi_square_independence(df: DataFrame, a: str, b: str) -> tuple[float, int]:
 def chi_square_uniform(counts: DataFrame, count_col: str) -> tuple[float, int]:
     """Goodness of fit of category counts against equal expected counts."""
     k, total, sq = counts.agg(F.count(F.lit(1)), F.sum(count_col),
-                              F.sum(F.col(count_col) * F.col(count_col))).collect()[0]
+                              F.sum(F.pow(F.col(count_col).cast("double"), 2))).collect()[0]
     if not k:
         return float("nan"), 0
     expected = total / k

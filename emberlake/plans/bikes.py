@@ -305,11 +305,12 @@ def _cluster_table(spark, weighted: DataFrame, coords, centres) -> DataFrame:
                .agg(F.sum("_w").alias("points")))
     rows = [(i, c[0], c[1]) for i, c in enumerate(centres)]
     cdf = spark.createDataFrame(rows, "cluster int, lat double, long double")
-    return cdf.join(members, "cluster").select("cluster", "lat", "long", "points")
+    return (cdf.join(members, "cluster", "left")
+            .select("cluster", "lat", "long", F.coalesce("points", F.lit(0)).alias("points")))
 
 
 def station_kmeans(spark: SparkSession, data_dir: str, k: int = 5, tol: float = 0.1,
-                   max_rounds: int = 100, seed: int = 42) -> DataFrame:
+                   seed: int = 42) -> DataFrame:
     """``k`` centres of trip start locations by Lloyd rounds from sampled start points."""
     s = broadcast_if_small(stations(spark, data_dir).select(
         F.col("station_id").alias("start_terminal"), "lat", "long"))
@@ -318,7 +319,7 @@ def station_kmeans(spark: SparkSession, data_dir: str, k: int = 5, tol: float =
     coords = ["lat", "long"]
     weighted = weighted_points(pts, coords)
     init = _seed_points(weighted, coords, k, seed)
-    centres, _, _ = lloyd(weighted, coords, init, max_rounds, tol)
+    centres, _, _ = lloyd(weighted, coords, init, None, tol)
     return _cluster_table(spark, weighted, coords, centres)
 
 

@@ -3,6 +3,8 @@ converting formats and key-value sequence files."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,13 +14,19 @@ from emberlake.sources.formats import FORMAT_CODECS, delimited_lines, read_copy,
 from emberlake.sources.tables import SCHEMAS, STORE_TABLES, read_table
 
 
-def retail_tables_import(spark: SparkSession, data_dir: str, database: str = "store",
-                         overwrite: bool = True, out_dir: str | None = None) -> DataFrame:
+def new_database() -> str:
+    return f"store_{uuid.uuid4().hex[:12]}"
+
+
+def retail_tables_import(spark: SparkSession, data_dir: str, database: str | None = None,
+                         overwrite: bool = False, out_dir: str | None = None) -> DataFrame:
     """Copy the six store tables into managed catalog tables and delimited files; report
     each copy's rows and columns as read back by name.
 
-    Without ``overwrite`` a table or folder that already exists is an error.
+    Without ``overwrite`` a table or folder that already exists is an error. Without a
+    ``database`` the tables go to a new one.
     """
+    database = database or new_database()
     base = out_dir or work_dir(spark, "store-import")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{base}/warehouse'")
     mode = "overwrite" if overwrite else "errorifexists"
@@ -32,16 +40,15 @@ def retail_tables_import(spark: SparkSession, data_dir: str, database: str = "st
     return spark.createDataFrame(rows, "table_name string, row_count bigint, column_count int")
 
 
-def store_catalog_inventory(spark: SparkSession, data_dir: str, database: str = "store") -> DataFrame:
+def store_catalog_inventory(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Columns of every store table as the catalog registers them, with DDL checked."""
+    database = database or new_database()
     retail_tables_import(spark, data_dir, database)
-    spark.catalog.setCurrentDatabase(database)
     rows = []
     for name in STORE_TABLES:
         spark.sql(f"SHOW CREATE TABLE {database}.{name}").collect()
         for pos, c in enumerate(spark.catalog.listColumns(name, database), start=1):
             rows.append((name, c.name, pos, c.dataType.lower(), bool(c.nullable)))
-    spark.catalog.setCurrentDatabase("default")
     return spark.createDataFrame(rows, "table_name string, column_name string, position int, "
                                        "data_type string, nullable boolean")
 

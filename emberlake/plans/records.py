@@ -40,13 +40,16 @@ def read_json_records(spark: SparkSession, path: str, schema: str,
     return parsed, corrupt
 
 
-def corrupt_order_lines(spark: SparkSession, path: str, schema: str, parsed_dir: str | None = None) -> DataFrame:
-    """Order JSON lines that do not parse, with the order id recovered from the raw text."""
-    parsed, corrupt = read_json_records(spark, path, schema)
-    if parsed_dir is not None:
-        parsed.write.mode("errorifexists").parquet(parsed_dir)
-    recovered = F.regexp_extract("corrupt_record", r'"order_id":\s*(-?\d+)', 1).try_cast("bigint")
-    return corrupt.select(F.coalesce(F.col("order_id"), recovered).alias("order_id"), "corrupt_record")
+def unparsable_json(rows: DataFrame, text_col: str, schema: str) -> DataFrame:
+    """Rows whose JSON text does not parse, with the text as ``corrupt_record``.
+
+    The other columns come from the row itself, so an id beside the text stays whole however
+    little of the text is left.
+    """
+    parsed = F.from_json(text_col, f"{schema}, corrupt_record string", {"columnNameOfCorruptRecord": "corrupt_record"})
+    others = [c for c in rows.columns if c != text_col]
+    return (rows.select(*others, parsed.getField("corrupt_record").alias("corrupt_record"))
+            .where(F.col("corrupt_record").isNotNull()))
 
 
 def fill_blank_fields(lines: DataFrame, sep: str = ",", col: str = "value") -> DataFrame:

@@ -247,7 +247,7 @@ def products_of_top_customers(spark: SparkSession, data_dir: str, k: int = 10,
     bought = (read_table(spark, data_dir, "order_items")
               .select(F.col("order_item_order_id").alias("order_id"),
                       F.col("order_item_product_id").alias("product_id"))
-              .join(their_orders, "order_id", "left_semi").select("product_id"))
+              .join(their_orders, "order_id", "left_semi").select("product_id").distinct())
     products = read_table(spark, data_dir, "products").where(F.col("product_price") < F.lit(cap))
     return products.join(bought, "product_id", "left_semi")
 
@@ -362,7 +362,7 @@ def city_large_order_customers(spark: SparkSession, data_dir: str,
     big = (orders_with_totals(spark, data_dir)
            .where((F.col("total") > F.lit(threshold))
                   & (F.col("order_status").isNull() | (F.col("order_status") != "PENDING")))
-           .select(F.col("order_customer_id").alias("customer_id")))
+           .select(F.col("order_customer_id").alias("customer_id")).distinct())
     customers = read_table(spark, data_dir, "customers").select("customer_id", "customer_city")
     return (customers.join(big, "customer_id", "left_semi")
             .groupBy("customer_city").agg(F.count(F.lit(1)).alias("customer_count")))
@@ -444,11 +444,18 @@ WHERE NOT EXISTS (SELECT 1 FROM order_items i WHERE i.order_item_order_id = o.or
 
 
 def customer_order_full_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers and orders matched on customer id, unmatched rows of both sides kept."""
+    """Customers and orders matched on customer id, unmatched rows of both sides kept.
+
+    Orders are joined to customers first and customers without orders are added, because
+    Spark can split a busy customer in a left join but not in a full one.
+    """
     customers = read_table(spark, data_dir, "customers").select("customer_id", "customer_fname")
     o = orders(spark, data_dir).select("order_id", "order_customer_id", "order_status")
-    return (customers.join(o, customers.customer_id == o.order_customer_id, "full")
-            .select("customer_id", "customer_fname", "order_id", "order_customer_id", "order_status"))
+    columns = ["customer_id", "customer_fname", "order_id", "order_customer_id", "order_status"]
+    buyers = o.select(F.col("order_customer_id").alias("customer_id")).distinct()
+    idle = customers.join(buyers, "customer_id", "left_anti")
+    return (o.join(customers, customers.customer_id == o.order_customer_id, "left").select(*columns)
+            .unionByName(idle, allowMissingColumns=True))
 
 
 CUSTOMER_ORDER_FULL_JOIN_SQL = f"""
@@ -618,7 +625,7 @@ SELECT order_customer_id FROM shop_orders WHERE year(timezone('UTC', order_date)
 def unsold_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products whose id occurs in no order line."""
     sold = read_table(spark, data_dir, "order_items").select(
-        F.col("order_item_product_id").alias("product_id"))
+        F.col("order_item_product_id").alias("product_id")).distinct()
     return (read_table(spark, data_dir, "products").join(sold, "product_id", "left_anti")
             .select("product_id", "product_category_id", "product_name", "product_price"))
 

@@ -13,7 +13,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import IndexToString, MinMaxScaler, Normalizer, PCA, StandardScaler, StringIndexer
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Correlation
+from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,16 +64,21 @@ def _as_ml(v: DataFrame) -> DataFrame:
 
 
 def embedding_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pearson and Spearman correlation of every pair of dimensions, as (method, i, j, r)."""
+    """Pearson and Spearman correlation of every pair of dimensions, as (method, i, j, r).
+
+    ``r`` is null where a dimension is constant.
+    """
     v, _ = vectors(spark, data_dir)
     feats = _as_ml(v).select("features")
+    lo, hi = feats.select(Summarizer.min(F.col("features")), Summarizer.max(F.col("features"))).first()
+    constant = lo.toArray() == hi.toArray()
     rows = []
     for method in ("pearson", "spearman"):
         m = Correlation.corr(feats, "features", method).first()[0].toArray()
         for i in range(m.shape[0]):
             for j in range(m.shape[1]):
                 r = float(m[i, j])
-                rows.append((method, i, j, None if np.isnan(r) else r))
+                rows.append((method, i, j, None if np.isnan(r) or constant[i] or constant[j] else r))
     return spark.createDataFrame(rows, "method string, i int, j int, r double")
 
 

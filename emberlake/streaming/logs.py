@@ -124,7 +124,7 @@ def stream_bytes_per_user(spark: SparkSession, source_dir: str, length: str = "1
 
 def search_words(endpoint: str = "endpoint"):
     """Lower-cased words of a '/search?q=' query: text up to '&', '+' as space, %XX decoded."""
-    q = F.substring_index(F.substring(F.col(endpoint), len("/search?q=") + 1, 1 << 20), "&", 1)
+    q = F.substring_index(F.substr(F.col(endpoint), F.lit(len("/search?q=") + 1)), "&", 1)
     decoded = F.coalesce(F.try_url_decode(q), F.regexp_replace(q, r"\+", " "))
     return F.filter(F.split(F.lower(decoded), r"\s+"), lambda w: w != "")
 
@@ -178,7 +178,8 @@ def stream_traffic_per_ip(spark: SparkSession, source_dir: str, state_dir: str |
     _, bad = parse_lines(log_stream(spark, path))
     run_to_end(bad.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}-rejects")
                .option("path", f"{out}-rejects"))
-    good = parsed_stream(log_stream(spark, path))
+    # All-time totals take lines of any age, so repeats are told by place and not by time.
+    good, _ = parse_lines(log_stream(spark, path).dropDuplicates(["file_name", "line_no"]))
     agg = good.groupBy("ip").agg(F.count(F.lit(1)).alias("requests"), F.sum("bytes").alias("bytes"))
     res = _complete_snapshots(spark, agg, "traffic-per-ip", state_dir)
     return res.orderBy(F.col("requests").desc(), F.col("bytes").desc(), F.col("ip").asc())
