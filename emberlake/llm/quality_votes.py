@@ -12,11 +12,11 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from emberlake.llm.hashing import Chunk, split_words, text_chunks
 
-BYTE_PAIRS = 2048
+BYTE_PAIRS = 1024
 SHAPES = 256
 FEATURES = BYTE_PAIRS + SHAPES
 DIMENSIONS = 48
-MOST_EXAMPLES = 4000
+MOST_EXAMPLES = 3000
 NEIGHBOURS = 15
 
 
@@ -124,11 +124,13 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most_examples: int = MOST_EX
         empty = np.zeros((0, dimensions), dtype=np.float32)
         return QualityModel(np.ones(FEATURES, np.float32), np.zeros((FEATURES, dimensions), np.float32), empty, labels, 0.5, neighbours)
     counts = np.minimum(np.frombuffer(b"".join(got["counts"].to_pylist()), np.float16).reshape(-1, FEATURES).astype(np.float32), 60000)
+    del got
     seen = (counts > 0).sum(axis=0)
     weights = np.log((1 + len(labels)) / (1 + seen)).astype(np.float32) + 0.2
     model = QualityModel(weights, np.zeros((0, 0)), np.zeros((1, 1)), labels, float(labels.mean()), neighbours)
     x = model.vectors(counts)
-    values, axes = np.linalg.eigh(x.T @ x)
+    del counts
+    _, axes = np.linalg.eigh(x.T @ x)
     model.projection = np.ascontiguousarray(axes[:, ::-1][:, :dimensions]).astype(np.float32)
     model.examples = _unit(x @ model.projection).astype(np.float32)
     return model
