@@ -68,12 +68,12 @@ def blank_to_null(c: str | Column) -> Column:
 def word_tokens(text: str | Column, lower: bool = True) -> Column:
     """Array of word tokens: split at every non-word character, empty tokens dropped."""
     t = F.lower(col(text)) if lower else col(text)
-    return F.filter(F.split(t, NON_WORD), lambda w: w != "")
+    return F.array_remove(F.split(t, NON_WORD), "")
 
 
 def space_tokens(text: str | Column) -> Column:
     """Array of white-space separated tokens, empty ones dropped."""
-    return F.filter(F.split(col(text), r"\s+"), lambda w: w != "")
+    return F.array_remove(F.split(col(text), r"\s+"), "")
 
 
 def haversine_miles(lat1, lon1, lat2, lon2, radius: Column | float | None = None) -> Column:

@@ -28,7 +28,7 @@ def daily_status_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     Lines are totalled per order first; the orders join and the final grouping then
     work on one row per order, and counting orders needs no distinct aggregation.
     """
-    per_order = orders_with_totals(spark, data_dir)
+    per_order = orders_with_totals(spark, data_dir, "order_day", "order_status")
     return (per_order.groupBy(F.col("order_day").alias("order_date"), "order_status")
             .agg(F.count(F.lit(1)).alias("total_orders"),
                  F.sum("total").cast(MONEY).alias("total_amount"))
@@ -48,7 +48,7 @@ GROUP BY 1, 2
 
 def order_day_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per day and order: order_date, order_id, revenue."""
-    return orders_with_totals(spark, data_dir).select(
+    return orders_with_totals(spark, data_dir, "order_day").select(
         F.col("order_day").alias("order_date"), "order_id", F.col("total").alias("revenue"))
 
 
@@ -75,8 +75,8 @@ FROM per_order GROUP BY 1
 
 def daily_order_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders per day that have at least one line (a semi join: lines never multiply)."""
-    line_orders = lines(spark, data_dir).select("order_id")
-    return (orders(spark, data_dir).join(line_orders, "order_id", "left_semi")
+    line_orders = read_table(spark, data_dir, "order_items").select(F.col("order_item_order_id").alias("order_id"))
+    return (orders(spark, data_dir, "order_day").join(line_orders, "order_id", "left_semi")
             .groupBy(F.col("order_day").alias("order_date"))
             .agg(F.count(F.lit(1)).alias("order_count"))
             .orderBy("order_date"))
@@ -93,8 +93,8 @@ GROUP BY 1
 def daily_product_revenue(spark: SparkSession, data_dir: str,
                           statuses: Sequence[str] = ("COMPLETE", "CLOSED")) -> DataFrame:
     """Revenue per day and product over orders in ``statuses``, with the product name."""
-    kept = orders(spark, data_dir).where(F.col("order_status").isin(list(statuses)))
-    per_day_product = (lines(spark, data_dir).join(kept, "order_id")
+    kept = orders(spark, data_dir, "order_day", "order_status").where(F.col("order_status").isin(list(statuses)))
+    per_day_product = (lines(spark, data_dir, "product_id", "amount").join(kept, "order_id")
                        .groupBy(F.col("order_day").alias("order_date"), "product_id")
                        .agg(F.sum("amount").cast(MONEY).alias("revenue")))
     products = read_table(spark, data_dir, "products").select("product_id", "product_name")
@@ -381,7 +381,7 @@ GROUP BY 1
 
 def top_products_by_revenue(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` products with the highest line revenue; lower id wins ties."""
-    revenue = (lines(spark, data_dir).groupBy("product_id")
+    revenue = (lines(spark, data_dir, "product_id", "amount").groupBy("product_id")
                .agg(F.sum("amount").cast(MONEY).alias("revenue")))
     products = read_table(spark, data_dir, "products").select("product_id", "product_name")
     ranked = revenue.join(products, "product_id")
@@ -450,7 +450,7 @@ def customer_order_full_join(spark: SparkSession, data_dir: str) -> DataFrame:
     Spark can split a busy customer in a left join but not in a full one.
     """
     customers = read_table(spark, data_dir, "customers").select("customer_id", "customer_fname")
-    o = orders(spark, data_dir).select("order_id", "order_customer_id", "order_status")
+    o = orders(spark, data_dir, "order_customer_id", "order_status")
     columns = ["customer_id", "customer_fname", "order_id", "order_customer_id", "order_status"]
     buyers = o.select(F.col("order_customer_id").alias("customer_id")).distinct()
     idle = customers.join(buyers, "customer_id", "left_anti")
@@ -467,7 +467,7 @@ FROM customers c FULL OUTER JOIN o ON c.customer_id = o.order_customer_id
 
 def order_status_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct orders per normalised status, null as its own row."""
-    return (orders(spark, data_dir).groupBy("order_status")
+    return (orders(spark, data_dir, "order_status").groupBy("order_status")
             .agg(F.count(F.lit(1)).alias("order_count"))
             .orderBy(F.col("order_count").desc(), F.col("order_status")))
 

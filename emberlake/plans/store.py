@@ -16,25 +16,31 @@ from emberlake.operators.frames import dedupe_clustered
 from emberlake.sources.tables import read_table
 
 
-def orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """order_id, order_date, order_day, order_customer_id, order_status (normalised)."""
-    raw = read_table(spark, data_dir, "shop_orders")
-    return (dedupe_clustered(raw, "order_id")
-            .select("order_id", "order_date", utc_date("order_date").alias("order_day"),
-                    "order_customer_id", norm_status("order_status").alias("order_status")))
-
-
-def lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """order_item_id, order_id, product_id, quantity, subtotal, price, amount."""
-    raw = read_table(spark, data_dir, "order_items")
-    return (dedupe_clustered(raw, "order_item_order_id")
-            .select("order_item_id",
-                    F.col("order_item_order_id").alias("order_id"),
-                    F.col("order_item_product_id").alias("product_id"),
-                    F.col("order_item_quantity").alias("quantity"),
-                    F.col("order_item_subtotal").alias("subtotal"),
-                    F.col("order_item_product_price").alias("price"),
-                    cents("order_item_subtotal").alias("amount")))
+def orders(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """order_id, order_date, order_day, order_customer_id, order_status (normalised).
+
+    With ``columns``, only the id and these are read and shuffled.
+    """
+    typed = read_table(spark, data_dir, "shop_orders").select(
+        "order_id", "order_date", utc_date("order_date").alias("order_day"),
+        "order_customer_id", norm_status("order_status").alias("order_status"))
+    return dedupe_clustered(typed.select("order_id", *columns) if columns else typed, "order_id")
+
+
+def lines(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """order_item_id, order_id, product_id, quantity, subtotal, price, amount.
+
+    With ``columns``, only the two ids and these are read and shuffled.
+    """
+    typed = read_table(spark, data_dir, "order_items").select(
+        "order_item_id",
+        F.col("order_item_order_id").alias("order_id"),
+        F.col("order_item_product_id").alias("product_id"),
+        F.col("order_item_quantity").alias("quantity"),
+        F.col("order_item_subtotal").alias("subtotal"),
+        F.col("order_item_product_price").alias("price"),
+        cents("order_item_subtotal").alias("amount"))
+    return dedupe_clustered(typed.select("order_item_id", "order_id", *columns) if columns else typed, "order_id")
 
 
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,14 +49,14 @@ def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     Lines are summed per order before they meet the orders table, so the join carries
     one row per order instead of one per line.
     """
-    return (lines(spark, data_dir).groupBy("order_id")
+    return (lines(spark, data_dir, "amount").groupBy("order_id")
             .agg(F.sum("amount").cast("decimal(20,2)").alias("total"),
                  F.count(F.lit(1)).alias("line_count")))
 
 
-def orders_with_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_with_totals(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Orders that have lines, with their total and line count (inner join)."""
-    return orders(spark, data_dir).join(order_totals(spark, data_dir), "order_id")
+    return orders(spark, data_dir, *columns).join(order_totals(spark, data_dir), "order_id")
 
 
 # DuckDB views with the same cleaning, used by the reference SQL of the retail jobs.

@@ -64,7 +64,7 @@ def bigram_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adjacent lower-cased word pairs within sentences (cut at '.', '!' and '?')."""
     docs = read_table(spark, data_dir, "documents").where(F.col("text").isNotNull())
     sentences = docs.select(F.explode(F.split(F.lower("text"), r"[.!?]")).alias("s"))
-    toks = sentences.select(F.filter(F.split("s", NON_WORD), lambda w: w != "").alias("t"))
+    toks = sentences.select(F.array_remove(F.split("s", NON_WORD), "").alias("t"))
     n = F.size("t") - 1
     pairs = (toks.where(F.size("t") > 1)
              .select(F.explode(F.arrays_zip(F.slice("t", 1, n).alias("first"),
