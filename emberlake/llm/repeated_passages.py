@@ -11,6 +11,7 @@ from emberlake.llm.hashing import U64, RollingHash, mix, text_chunks
 from emberlake.llm.tables import stored
 
 LENGTH = 400
+BLOCK = 16
 
 
 def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -59,72 +60,98 @@ def _int64(parts: list[np.ndarray]) -> pa.Array:
     return pa.array(np.concatenate(parts).astype(np.int64) if parts else np.empty(0, np.int64))
 
 
+_RUN = "doc_id long, text_hash long, first long, last long, at long, anchor long, context long"
+
+
+def _run_rows(batch: pa.RecordBatch, rows: list, *columns: list) -> pa.RecordBatch:
+    row = _int64(rows)
+    return pa.RecordBatch.from_arrays([batch.column(0).take(row), batch.column(1).take(row), *map(_int64, columns)],
+                                      ["doc_id", "text_hash", "first", "last", "at", "anchor", "context"])
+
+
 def _anchors(docs: DataFrame, length: int) -> DataFrame:
     """One row per run of start positions; ``context`` is the hash of all its strings' bytes."""
     def run(batches):
         for batch in batches:
-            rows, firsts, lasts, anchors, contexts = [], [], [], [], []
+            found = [[] for _ in range(6)]
             for i, data in _texts(batch.column(2)):
                 first, last, at, anchor, roll = anchored_runs(data, length)
-                rows.append(np.full(len(first), i))
-                firsts.append(first)
-                lasts.append(last)
-                anchors.append(anchor)
-                contexts.append(mix(roll.slices(first, last + length) + (at - first).astype(np.uint64)) if len(first) else anchor)
-            row = _int64(rows)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(row), batch.column(1).take(row), _int64(firsts), _int64(lasts),
-                 _int64(anchors), _int64(contexts)], ["doc_id", "text_hash", "first", "last", "anchor", "context"])
+                context = mix(roll.slices(first, last + length) + (at - first).astype(np.uint64)) if len(first) else anchor
+                for column, values in zip(found, (np.full(len(first), i), first, last, at, anchor, context)):
+                    column.append(values)
+            yield _run_rows(batch, *found)
+
+    return docs.mapInArrow(run, _RUN)
 
-    return docs.mapInArrow(run, "doc_id long, text_hash long, first long, last long, anchor long, context long")
 
+def _blocks(wanted: DataFrame, length: int, size: int) -> DataFrame:
+    """The ``runs`` (``first, last, at``) of each text, cut into blocks of up to ``size`` starts.
 
-def _string_hashes(wanted: DataFrame, length: int) -> DataFrame:
-    """A row for every start position of the ``runs`` (``first, last``) of each text."""
+    Blocks are counted from the anchor, so equal strings are in the same block of their runs. The
+    ``anchor`` of a block is the hash of the bytes that all its strings share.
+    """
     def run(batches):
         for batch in batches:
-            runs = batch.column(3).to_pylist()
-            rows, starts, hashes = [], [], []
+            runs = batch.column(3)
+            bounds = np.concatenate([[0], np.cumsum(runs.value_lengths().to_numpy())])
+            each = [f.to_numpy().astype(np.int64) for f in runs.flatten().flatten()]
+            found = [[] for _ in range(6)]
             for i, data in _texts(batch.column(2)):
-                at = np.unique(np.concatenate([np.arange(r["first"], r["last"] + 1) for r in runs[i]]))
-                rows.append(np.full(len(at), i))
-                starts.append(at)
-                hashes.append(RollingHash(data).slices(at, at + length))
-            row = _int64(rows)
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(row), batch.column(1).take(row), _int64(starts), _int64(hashes)],
-                                             ["doc_id", "text_hash", "start", "string"])
-
-    return wanted.mapInArrow(run, "doc_id long, text_hash long, start long, string long")
+                first, last, at = (c[bounds[i]:bounds[i + 1]] for c in each)
+                lowest = (first - at) // size
+                n = (last - at) // size - lowest + 1
+                block = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(lowest, n)
+                at = np.repeat(at, n)
+                base = at + block * size
+                first, last = np.maximum(base, np.repeat(first, n)), np.minimum(base + size - 1, np.repeat(last, n))
+                roll = RollingHash(data)
+                anchor = mix(roll.slices(base + size - 1, base + length) + (at - base).astype(np.uint64))
+                context = mix(roll.slices(first, last + length) + (first - base).astype(np.uint64))
+                for column, values in zip(found, (np.full(len(base), i), first, last, at, anchor, context)):
+                    column.append(values)
+            yield _run_rows(batch, *found)
+
+    return wanted.mapInArrow(run, _RUN)
+
+
+def _settled(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Runs whose strings all occur again, and those that need a closer look.
+
+    Strings of a run whose anchor occurs once are unique, and a run with the same context as
+    another is repeated as it stands. Where an anchor has a context that occurs once, one run of
+    each of its contexts is looked at again.
+    """
+    shared = (runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("context").alias("lo"), F.max("context").alias("hi"))
+              .where("n > 1").select("anchor", (F.col("lo") < F.col("hi")).alias("varied")))
+    runs = stored(runs.join(shared.hint("shuffle_hash"), "anchor"), "shared-anchors")
+    place = F.struct("doc_id", "text_hash", "first", "last", "at")
+    contexts = stored(runs.groupBy("anchor", "context", "varied").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("one")), "contexts")
+    whole = (runs.join(contexts.where("n > 1").select("anchor", "context"), ["anchor", "context"])
+             .select("doc_id", "text_hash", "first", "last"))
+    single = contexts.where("varied and n = 1").select("anchor").distinct()
+    return whole, contexts.where("varied").join(single, "anchor").select("one.*")
 
 
 def repeated_runs(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """``doc_id, text_hash, copies, first, last``: starts of strings that occur again.
+    """``doc_id, text_hash, first, last``: starts of strings that occur again.
 
     ``docs`` has ``doc_id, text_hash, text``; each run covers the ``length``-byte strings that
-    start from ``first`` to ``last``. ``copies`` counts the rows with the same id and text.
+    start from ``first`` to ``last``.
 
     Strings are compared within their anchor only (see ``anchored_runs``), about one row for
-    90 bytes of text. Runs whose whole surroundings recur are repeated as they stand; only
-    where surroundings differ, at the ends of copied passages, is every string looked up.
+    90 bytes of text. Runs whose whole surroundings recur are repeated as they stand. Where
+    surroundings differ, at the ends of copied passages, runs are cut into blocks, and only
+    the block in which a passage ends into single strings.
     """
-    runs = stored(_anchors(docs, length), "anchors")
-    shared = (runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("context").alias("lo"), F.max("context").alias("hi"))
-              .where("n > 1").select("anchor", (F.col("lo") < F.col("hi")).alias("varied")))
-    runs = stored(runs.join(shared.hint("shuffle_hash"), "anchor"), "shared-anchors")
-    place = F.struct("doc_id", "text_hash", "first", "last")
-    contexts = (runs.groupBy("anchor", "context", "varied").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("one")))
-    contexts = stored(contexts, "contexts")
-    whole = (runs.join(contexts.where("n > 1").select("anchor", "context"), ["anchor", "context"])
-             .select("doc_id", "text_hash", "first", "last"))
-    single = contexts.where("varied and n = 1").select("anchor").distinct()
-    wanted = (contexts.where("varied").join(single, "anchor").select("one.*").groupBy("doc_id", "text_hash")
-              .agg(F.collect_list(F.struct("first", "last")).alias("runs")))
-    same = docs["doc_id"].eqNullSafe(wanted["doc_id"]) & (docs["text_hash"] == wanted["text_hash"])
-    texts = docs.join(wanted, same).select(docs["doc_id"], docs["text_hash"], "text", "runs")
-    strings = stored(_string_hashes(texts, length), "strings")
-    again = strings.groupBy("string").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("string")
-    parts = strings.join(again.hint("shuffle_hash"), "string").select("doc_id", "text_hash", F.col("start").alias("first"), F.col("start").alias("last"))
-    return whole.union(parts)
+    found, unclear = _settled(stored(_anchors(docs, length), "anchors"))
+    for size in (BLOCK, 1):
+        wanted = (unclear.groupBy("doc_id", "text_hash")
+                  .agg(F.collect_list(F.struct("first", "last", "at")).alias("runs")))
+        same = docs["doc_id"].eqNullSafe(wanted["doc_id"]) & (docs["text_hash"] == wanted["text_hash"])
+        texts = docs.join(wanted, same).select(docs["doc_id"], docs["text_hash"], "text", "runs")
+        whole, unclear = _settled(stored(_blocks(texts, length, size), "blocks"))
+        found = found.union(whole)
+    return found
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
