@@ -141,6 +141,38 @@ def test_fuzzy_lines_keep_the_first_of_a_group(spark):
     assert cleaned[1] == "short line here" and 3 not in cleaned and cleaned[4] == "only"
 
 
+def edit_distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_fuzzy_lines_equal_brute_force(spark):
+    rng = random.Random(8)
+    lines = []
+    for n in (8, 9, 10, 13, 14, 20, 27, 34, 40, 60):
+        base = words(rng, n)
+        for edits in range(0, n * 15 // 100 + 3):
+            for kind in ("replace", "add", "remove", "any"):
+                copy = list(base)
+                for _ in range(edits):
+                    at, how = rng.randrange(len(copy)), rng.choice(["replace", "add", "remove"]) if kind == "any" else kind
+                    copy[at:at + (how != "add")] = [] if how == "remove" else words(rng, 1)
+                lines.append(copy)
+    rng.shuffle(lines)
+    label = list(range(len(lines)))
+    for i, a in enumerate(lines):
+        for j, b in enumerate(lines[:i]):
+            longest = max(len(a), len(b))
+            if label[i] != label[j] and 100 * abs(len(a) - len(b)) <= 15 * longest and 100 * edit_distance(a, b) <= 15 * longest:
+                label = [min(label[i], label[j]) if x in (label[i], label[j]) else x for x in label]
+    got = {r.doc_id for r in repeated_lines(table(spark, [" ".join(x) for x in lines])).collect()}
+    assert got == {i for i, x in enumerate(label) if x != i}
+
+
 def test_leaks_are_found_and_clean_texts_stay(spark):
     rng = random.Random(6)
     items = [words(rng, n) for n in (12, 40, 60, 4)]
