@@ -1,4 +1,4 @@
-"""Benchmark passages in documents: SimHash windows, Hamming blocks, exact similarity.
+"""Benchmark passages in documents: windows around shared shingles, exact similarity.
 
 Every step is a DataFrame operation.
 """
@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 WORDS = 5
 SIMILARITY = 0.75
-# One changed word in 35, about what 75 % similarity allows, turns five of 64 bits.
-RADIUS = 9
 SHINGLES_PER_PASS = 200_000
 
 
@@ -29,38 +27,17 @@ def _shingles(words: Column, size: int) -> Column:
                        lambda i: F.xxhash64(F.slice(words, i, size)))
 
 
-def _with_simhash(df: DataFrame, keys: list[str], words: str) -> DataFrame:
-    """Adds ``print``, the 64-bit SimHash of the array ``words``, to rows unique in ``keys``."""
-    bits = df.select(*keys, F.explode(F.transform(words, lambda w: F.xxhash64(w))).alias("_h"))
-    ones = [F.sum(F.getbit("_h", F.lit(b))).alias(f"_{b}") for b in range(64)]
-    counted = bits.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), *ones)
-    set_bits = [F.when(2 * F.col(f"_{b}") > F.col("_n"), F.lit((1 << b) - ((b == 63) << 64))).otherwise(F.lit(0))
-                for b in range(64)]
-    return counted.select(*keys, reduce(lambda x, y: x.bitwiseOR(y), set_bits).cast("long").alias("print"))
-
-
-def _blocks(fingerprint: str, radius: int) -> Column:
-    """``radius + 1`` pieces: fingerprints within the radius have one in common."""
-    cuts = [64 * i // (radius + 1) for i in range(radius + 2)]
-    return F.explode(F.array(*[
-        F.struct(F.lit(i).alias("block"),
-                 F.shiftrightunsigned(fingerprint, lo).bitwiseAND(F.lit((1 << (hi - lo)) - 1)).alias("piece"))
-        for i, (lo, hi) in enumerate(zip(cuts, cuts[1:]))]))
-
-
-def contaminated(docs: DataFrame, benchmark: DataFrame, words: int = WORDS, similarity: float = SIMILARITY,
-                 radius: int = RADIUS) -> DataFrame:
+def contaminated(docs: DataFrame, benchmark: DataFrame, words: int = WORDS, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id, text_hash, item_id, first_word, n_words, similarity`` for each leak.
 
     A document leaks an item when a window as long as the item has a similarity of at least
     ``similarity``: shared over united ``words``-word shingles, each weighted by how often it
     occurs. The best window is reported for each document and item.
 
-    Windows are looked at where the document has a shingle of some item at the item's own
-    place; every window with a similarity above 0 is such a one or a shifted neighbour.
-    Their SimHashes meet those of items of the same length through Hamming blocks, which
-    find all within ``radius`` bits, and the exact similarity decides. Shingles of the items
-    are broadcast in passes of bounded size, so texts are never shuffled.
+    Windows are looked at where the document has a shingle of the item at the item's own
+    place, and where they begin with such a shingle. One of these is the best of all: a window
+    that begins with another shingle loses nothing when it moves on by a word. Shingles of the
+    items are broadcast in passes of bounded size, so texts are never shuffled.
 
     Null, empty and short texts (under ``words`` words) leak nothing, and such items are not
     searched: they are too short to tell a leak. Rows equal in id and text give one result;
@@ -69,32 +46,26 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, words: int = WORDS, simi
     items = (benchmark.select(F.col("item_id").cast("long").alias("item_id"), words_of(F.col("text").cast("string")).alias("words"))
              .where(F.size("words") >= words).dropDuplicates(["item_id", "words"])
              .withColumn("item", F.xxhash64("item_id", "words")).withColumn("n_words", F.size("words")))
-    parts = items.select("n_words", F.posexplode(_shingles(F.col("words"), words)).alias("place", "shingle")).distinct()
-    parts = parts.checkpoint()
+    items = items.select("item", "item_id", "n_words", _shingles(F.col("words"), words).alias("known")).checkpoint()
+    parts = items.select("item", "n_words", F.posexplode("known").alias("place", "shingle")).checkpoint()
     passes = -(-parts.count() // SHINGLES_PER_PASS) or 1
 
     text = F.col("text").cast("string")
     doc = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"), words_of(text).alias("all"))
     each = doc.select("doc_id", "text_hash", "all", F.posexplode(_shingles(F.col("all"), words)).alias("at", "shingle"))
-    start = F.greatest(F.lit(0), F.least(F.col("at") - F.col("place"), F.size("all") - F.col("n_words")))
+    starts = F.array(*[F.greatest(F.lit(0), F.least(at, F.size("all") - F.col("n_words"))) for at in (F.col("at") - F.col("place"), F.col("at"))])
+    pair = ["doc_id", "text_hash", "n_words", "first_word", "item"]
     found = [each.join(F.broadcast(parts.where(F.pmod(F.xxhash64("shingle"), F.lit(passes)) == i)), "shingle")
-             .select("doc_id", "text_hash", "n_words", start.alias("first_word"),
-                     F.slice("all", start + 1, F.col("n_words")).alias("words")) for i in range(passes)]
+             .select("*", F.explode(F.array_distinct(starts)).alias("first_word"))
+             .select(*pair, F.slice("all", F.col("first_word") + 1, F.col("n_words")).alias("words")) for i in range(passes)]
     windows = reduce(DataFrame.union, found).distinct().checkpoint()
+    windows = windows.select(*pair, _shingles(F.col("words"), words).alias("seen")).join(items.select("item", "known"), "item")
 
-    keys = ["doc_id", "text_hash", "n_words", "first_word"]
-    looked = _with_simhash(windows, keys, "words").select("*", _blocks("print", radius).alias("b")).select("*", "b.*")
-    known = (_with_simhash(items, ["item", "n_words"], "words").withColumnRenamed("print", "known")
-             .select("*", _blocks("known", radius).alias("b")).select("item", "n_words", "known", "b.*"))
-    pairs = (looked.join(known, ["n_words", "block", "piece"])
-             .where(F.bit_count(F.col("print").bitwiseXOR(F.col("known"))) <= radius).select(*keys, "item").distinct())
-
-    same = [F.col(f"w.{k}").eqNullSafe(F.col(f"p.{k}")) for k in keys]
-    pair = [*keys, "item"]
-    texts = (pairs.alias("p").join(windows.alias("w"), reduce(lambda x, y: x & y, same)).select("p.*", "w.words")
-             .join(items.select("item", F.col("words").alias("item_words")), "item"))
-    counts = (texts.select(*pair, F.explode(_shingles(F.col("words"), words)).alias("s"), F.lit(1).alias("x"), F.lit(0).alias("y"))
-              .union(texts.select(*pair, F.explode(_shingles(F.col("item_words"), words)), F.lit(0), F.lit(1)))
+    # Shingles that only one side has bound the similarity from above.
+    shared = F.least(F.size("known") - F.size(F.array_except("known", "seen")), F.size("seen") - F.size(F.array_except("seen", "known")))
+    texts = windows.where(shared / (F.size("known") + F.size("seen") - shared) >= similarity).checkpoint()
+    counts = (texts.select(*pair, F.explode("seen").alias("s"), F.lit(1).alias("x"), F.lit(0).alias("y"))
+              .union(texts.select(*pair, F.explode("known"), F.lit(0), F.lit(1)))
               .groupBy(*pair, "s").agg(F.sum("x").alias("x"), F.sum("y").alias("y")))
     judged = (counts.groupBy(*pair).agg((F.sum(F.least("x", "y")) / F.sum(F.greatest("x", "y"))).alias("similarity"))
               .where(F.col("similarity") >= similarity).join(items.select("item", "item_id"), "item"))

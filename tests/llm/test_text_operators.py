@@ -9,6 +9,7 @@ import base64
 import gzip
 import random
 import re
+from collections import Counter
 from urllib.parse import quote
 
 import pytest
@@ -187,6 +188,30 @@ def test_leaks_are_found_and_clean_texts_stay(spark):
     assert sorted(r.doc_id for r in without_leaks(docs, bench).collect()) == [3, 5, 6]
 
 
+def test_partial_leaks_equal_brute_force(spark):
+    rng = random.Random(9)
+    items = [words(rng, n) for n in (15, 20, 35, 40, 50, 59) for _ in range(3)]
+    texts = []
+    for item in items:
+        for gone in range(len(item) // 7 + 2):
+            for part in (item[gone:], item[:len(item) - gone], item[gone // 2:len(item) - gone + gone // 2]):
+                texts += [words(rng, 30) + part + words(rng, 30), part]
+        half = len(item) // 2
+        texts.append(words(rng, 30) + item[2:half] + words(rng, 4) + item[half:-2] + words(rng, 30))
+    shingles = lambda w: Counter(tuple(w[i:i + 5]) for i in range(len(w) - 4))
+    expected = {}
+    for d, text in enumerate(texts):
+        for i, item in enumerate(items):
+            if set(shingles(text)) & set(shingles(item)):
+                known, windows = shingles(item), range(max(1, len(text) - len(item) + 1))
+                best = max((known & w).total() / (known | w).total() for w in (shingles(text[s:s + len(item)]) for s in windows))
+                if best >= 0.75:
+                    expected[d, i] = best
+    bench = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r.similarity for r in contaminated(table(spark, [" ".join(t) for t in texts]), bench).collect()}
+    assert got == pytest.approx(expected)
+
+
 def test_mix_meets_targets_exactly_and_repeats(spark):
     rng = random.Random(7)
     docs = table(spark, [" ".join(words(rng, rng.randint(0, 60))) for _ in range(300)])
