@@ -8,16 +8,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberlake.llm.collocations import collocations
 from emberlake.llm.decontamination import contaminated
 from emberlake.llm.fuzzy_lines import repeated_lines
 from emberlake.llm.language_id import fit_languages, predict_languages
 from emberlake.llm.license_scan import find_licenses
 from emberlake.llm.mixing import mix_sources
 from emberlake.llm.near_duplicates import near_duplicates
+from emberlake.llm.piecewise_hashes import compare_with_edits
 from emberlake.llm.quality_rules import judge_quality
 from emberlake.llm.quality_votes import fit_quality, score_quality
 from emberlake.llm.repeated_passages import remove_repeated_passages
 from emberlake.llm.secret_scan import KINDS, scan_secrets
+from emberlake.llm.source_audit import audit_sources
 
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -92,3 +95,18 @@ def passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of each document without its long repeated passages, as a digest."""
     return remove_repeated_passages(_read(spark, data_dir, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def firm_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most firmly."""
+    return collocations(_read(spark, data_dir, "documents"))
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of a language are apart, and the terms that set each one off."""
+    return audit_sources(_read(spark, data_dir, "documents"))
+
+
+def edit_resistance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of every document, and its likeness to an edited copy and to another document."""
+    return compare_with_edits(_read(spark, data_dir, "documents"))
