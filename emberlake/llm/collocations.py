@@ -7,8 +7,8 @@ of its parts, and that of its commonest extension.
 
 from __future__ import annotations
 
-from collections import Counter
-from itertools import groupby
+from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +30,11 @@ PHRASES = 2000
 SIEVE_BITS = 1 << 27
 # A stripe is cut into so many parts by its next words, so that the counters of "the" spread over tasks.
 SEGMENTS = 16
-# Grams that a task counts before it hands them on.
-HELD = 1 << 22
+# Hashes, and counts of next words, that a task gathers before it adds them up.
+HELD_HASHES = 1 << 20
+HELD_COUNTS = 800_000
 
+_COLUMNS = ["lang", "prefix", "segment", "next", "n"]
 _ENDS_PIECE = byte_set(".,;:!?\n\v\f\r")
 _IS_WORD = ~(_ENDS_PIECE | byte_set(" \t"))
 
@@ -45,8 +47,26 @@ def _words(chunk, languages: np.ndarray) -> tuple[Terms, np.ndarray, np.ndarray]
     return terms, mix(terms.hashes ^ languages[terms.texts]), goes_on
 
 
-def _frequent_grams(texts: DataFrame, least: int, bits: int) -> np.ndarray:
-    """A bit array that has the hash of every word and word pair with ``least`` occurrences."""
+def _grams(words: np.ndarray, goes_on: np.ndarray, most: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each size up to ``most``: the hash of that many words from each place, and whether one piece has them all."""
+    together = np.ones(len(words), dtype=bool)
+    for size in range(1, most + 1):
+        yield size, window_hashes(words, size) if size > 1 else words, together
+        together = together[:-1] & goes_on[size - 1:]
+
+
+def _passes(grams: np.ndarray, sieve: np.ndarray) -> np.ndarray:
+    slots = grams & U64(len(sieve) * 8 - 1)
+    return (sieve[slots >> U64(3)] >> (slots & U64(7)).astype(np.uint8)) & 1 == 1
+
+
+def _frequent_grams(texts: DataFrame, sizes: range, least: int, bits: int, pairs: np.ndarray | None = None) -> np.ndarray:
+    """A bit array that has the hash of every phrase of ``sizes`` words with ``least`` occurrences.
+
+    With ``pairs``, only phrases whose neighbouring words pass that sieve are counted, for no others can be frequent.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(pairs)
+
     def run(batches):
         held, size = [], 0
 
@@ -58,9 +78,11 @@ def _frequent_grams(texts: DataFrame, least: int, bits: int) -> np.ndarray:
             codes, _, hashes = name_hashes(batch.column(0))
             for chunk in text_chunks(batch.column(1)):
                 _, words, goes_on = _words(chunk, hashes[codes[chunk.first:chunk.first + len(chunk)]])
-                held += [words, window_hashes(words, 2)[goes_on]]
-                size += 2 * len(words)
-                if size >= HELD:
+                if shared.value is not None:
+                    goes_on &= _passes(window_hashes(words, 2), shared.value)
+                held += [grams[together] for n, grams, together in _grams(words, goes_on, sizes.stop - 1) if n in sizes]
+                size += sum(map(len, held[-len(sizes):]))
+                if size >= HELD_HASHES:
                     yield handed_on()
                     held, size = [], 0
         if size:
@@ -81,54 +103,54 @@ def _counted_grams(terms: Terms, words: np.ndarray, goes_on: np.ndarray, sieve:
 
     A next word of '' stands for all occurrences of the prefix, however it goes on.
     """
-    def passes(grams):
-        slots = grams & U64(len(sieve) * 8 - 1)
-        return (sieve[slots >> U64(3)] >> (slots & U64(7)).astype(np.uint8)) & 1 == 1
-
-    def distinct(grams, at):
+    for size, grams, together in _grams(words, goes_on, most):
+        at = np.flatnonzero(together & _passes(grams, sieve))
         first, count = counted(grams[at])
-        return at[first], count
-
-    at, count = distinct(words, np.flatnonzero(passes(words)))
-    yield terms.strings(at), pa.array([""] * len(at), pa.string()), np.zeros(len(at), np.int64), at, count
-    follows = goes_on & passes(window_hashes(words, 2))
-    together = follows
-    for size in range(2, most + 1):
-        at, count = distinct(window_hashes(words, size), np.flatnonzero(together))
-        prefix = pc.binary_join_element_wise(*[terms.strings(at + i) for i in range(size - 1)], " ")
+        at = at[first]
+        if size == 1:
+            yield terms.strings(at), pa.array([""] * len(at), pa.string()), np.zeros(len(at), np.int64), at, count
+            continue
         last = at + size - 1
+        prefix = pc.binary_join_element_wise(*[terms.strings(at + i) for i in range(size - 1)], " ")
         yield prefix, terms.strings(last), (terms.hashes[last] % U64(SEGMENTS)).astype(np.int64), at, count
-        together = together[:-1] & follows[size - 1:]
+
+
+def _added_up(counts: list[pa.Table]) -> pa.Table:
+    return pa.concat_tables(counts).group_by(_COLUMNS[:4], use_threads=False).aggregate([("n", "sum")]).rename_columns(_COLUMNS)
 
 
 def _stripes(texts: DataFrame, sieve: np.ndarray, most: int) -> DataFrame:
-    """Partial counters ``lang, prefix, segment, next, n`` of each piece of text; prefix '' counts all words."""
+    """Partial counters ``lang, prefix, segment, next, n`` of each task's texts; prefix '' counts all words."""
     shared = texts.sparkSession.sparkContext.broadcast(sieve)
 
+    def stripes(counts: pa.Table):
+        return (counts.group_by(_COLUMNS[:3], use_threads=False).aggregate([("next", "list"), ("n", "list")])
+                .rename_columns(_COLUMNS).to_batches(10_000))
+
     def run(batches):
+        held, size = [], 0
         for batch in batches:
-            codes, names, hashes = name_hashes(batch.column(0))
-            for chunk in text_chunks(batch.column(1), 1 << 22, 1 << 20):
-                rows = codes[chunk.first:chunk.first + len(chunk)]
-                terms, words, goes_on = _words(chunk, hashes[rows])
+            codes, langs, hashes = name_hashes(batch.column(0))
+            for chunk in text_chunks(batch.column(1), 1 << 19, 1 << 20):
+                of_text = codes[chunk.first:chunk.first + len(chunk)]
+                terms, words, goes_on = _words(chunk, hashes[of_text])
                 if not len(words):
                     continue
-                at, count = counted(rows[terms.texts])
+                at, count = counted(of_text[terms.texts])
                 blank = pa.array([""] * len(at), pa.string())
-                found = [(blank, blank, np.zeros(len(at), np.int64), at, count), *_counted_grams(terms, words, goes_on, shared.value, most)]
-                prefixes, following = (pa.concat_arrays([f[i] for f in found]) for i in (0, 1))
-                segments, at, count = (np.concatenate([f[i] for f in found]) for i in (2, 3, 4))
-                langs = rows[terms.texts[at]]
-                keys = pc.dictionary_encode(prefixes).indices.to_numpy().astype(np.int64)
-                keys = (keys * len(names) + langs) * SEGMENTS + segments
-                order = np.argsort(keys, kind="stable")
-                starts = np.flatnonzero(np.diff(keys[order], prepend=-1))
-                heads, ends = order[starts], pa.array(np.append(starts, len(order)), pa.int32())
-                yield pa.RecordBatch.from_arrays(
-                    [names.take(pa.array(langs[heads])), prefixes.take(pa.array(heads)), pa.array(segments[heads]),
-                     pa.ListArray.from_arrays(ends, following.take(pa.array(order))),
-                     pa.ListArray.from_arrays(ends, pa.array(count[order]))],
-                    ["lang", "prefix", "segment", "next", "n"])
+                for prefix, following, segment, at, count in [(blank, blank, np.zeros(len(at), np.int64), at, count),
+                                                              *_counted_grams(terms, words, goes_on, shared.value, most)]:
+                    held.append(pa.Table.from_arrays([langs.take(pa.array(of_text[terms.texts[at]])), prefix, pa.array(segment),
+                                                      following, pa.array(count)], _COLUMNS))
+                    size += len(at)
+                if size >= HELD_COUNTS:
+                    held = [_added_up(held)]
+                    size = held[0].num_rows
+                    if 2 * size >= HELD_COUNTS:
+                        yield from stripes(held[0])
+                        held, size = [], 0
+        if held:
+            yield from stripes(_added_up(held))
 
     return texts.mapInArrow(run, "lang string, prefix string, segment long, next array<string>, n array<long>")
 
@@ -136,29 +158,29 @@ def _stripes(texts: DataFrame, sieve: np.ndarray, most: int) -> DataFrame:
 def _merged(stripes: DataFrame, least: int) -> DataFrame:
     """``lang, prefix, next, n``: the stripes of each prefix added up, without next words below ``least``.
 
-    Stripes of a prefix arrive one after the other in sorted partitions, so a task holds one counter.
+    Stripes of a prefix arrive one after the other in sorted partitions; a task holds the last one's
+    counter until the next begins.
     """
-    keys = ["lang", "prefix", "segment"]
-
-    def rows(batches):
-        for batch in batches:
-            yield from zip(*[column.to_pylist() for column in batch.columns])
+    def frequent(counts: pa.Table):
+        wanted = pc.or_(pc.greater_equal(counts["n"], least), pc.equal(counts["prefix"], ""))
+        return counts.filter(wanted).select(["lang", "prefix", "next", "n"]).to_batches()
 
     def run(batches):
-        out = []
-        for (lang, prefix, _), parts in groupby(rows(batches), key=lambda r: r[:3]):
-            counter = Counter()
-            for part in parts:
-                for word, n in zip(part[3], part[4]):
-                    counter[word] += n
-            out += [(lang, prefix, word, n) for word, n in counter.items() if n >= least or not prefix]
-            if len(out) >= 10_000:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], ["lang", "prefix", "next", "n"])
-                out = []
-        if out:
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], ["lang", "prefix", "next", "n"])
-
-    return (stripes.repartition(*keys).sortWithinPartitions(*keys)
+        held = []
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = pc.list_parent_indices(batch.column(3))
+            held.append(pa.Table.from_arrays([*[batch.column(i).take(rows) for i in range(3)],
+                                              pc.list_flatten(batch.column(3)), pc.list_flatten(batch.column(4))], _COLUMNS))
+            counts = _added_up(held)
+            last = reduce(pc.and_, [pc.equal(counts[c], batch[c][-1]) for c in _COLUMNS[:3]])
+            yield from frequent(counts.filter(pc.invert(last)))
+            held = [counts.filter(last)]
+        for counts in held:
+            yield from frequent(counts)
+
+    return (stripes.repartition(*_COLUMNS[:3]).sortWithinPartitions(*_COLUMNS[:3])
             .mapInArrow(run, "lang string, prefix string, next string, n long"))
 
 
@@ -185,14 +207,16 @@ def collocations(docs: DataFrame, most_words: int = MOST_WORDS, least: int = LEA
     falls apart most easily, ``n`` the number of all words of the language. ``score`` is twice
     ``a`` over ``l + r``, in millionths. A phrase that mostly occurs inside a longer one is left out.
 
-    The first pass finds frequent words and pairs by hash; the second counts only phrases made of
-    them, by their words. Rows without a language count as ``und``. Null and empty texts have no
+    A first pass finds frequent words and pairs by hash, a second one the longer phrases among
+    those made of such pairs; only what they let through is counted by its words. Rows without a language count as ``und``. Null and empty texts have no
     words; repeated rows count as often as they stand there. Very long texts are counted whole.
     Ties in score go to the commoner phrase, then to the first in the order of UTF-8 bytes.
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"),
                         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    sieve = _frequent_grams(texts, least, sieve_bits)
+    sieve = _frequent_grams(texts, range(1, 3), least, sieve_bits)
+    if most_words > 2:
+        sieve |= _frequent_grams(texts, range(3, most_words + 1), least, sieve_bits, sieve)
     counts = stored(_merged(_stripes(texts, sieve, most_words), least), "phrase-counts")
     phrases = counts.where("prefix != ''").select(
         "lang", F.when(F.col("next") == "", F.col("prefix")).otherwise(F.concat_ws(" ", "prefix", "next")).alias("phrase"),
