@@ -54,7 +54,10 @@ def order_day_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total and mean order revenue per day, from the per-day-and-order revenue."""
-    per_order = order_day_revenue(spark, data_dir)
+    return revenue_per_day(order_day_revenue(spark, data_dir))
+
+
+def revenue_per_day(per_order: DataFrame) -> DataFrame:
     return (per_order.groupBy("order_date")
             .agg(F.sum("revenue").cast(MONEY).alias("total_revenue"),
                  F.count(F.lit(1)).alias("order_count"))

@@ -6,6 +6,9 @@ prunes columns and pushes filters down to the scan.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Column names and Spark SQL types of every input table, in table column order.
@@ -48,8 +51,45 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table from ``data_dir`` with its declared schema."""
+@dataclass(frozen=True)
+class FileTables:
+    """Input tables in another format: one folder of files per table below ``folder``."""
+
+    folder: str
+    format: str = "csv"
+    options: Mapping[str, str | bool] = field(default_factory=dict)
+
+    def read(self, spark: SparkSession, name: str) -> DataFrame:
+        return spark.read.schema(SCHEMAS[name]).format(self.format).options(**self.options).load(f"{self.folder}/{name}")
+
+    def write(self, table: DataFrame, name: str) -> None:
+        table.write.format(self.format).options(**self.options).save(f"{self.folder}/{name}")
+
+
+def delimited_tables(folder: str, sep: str, **options: str | bool) -> FileTables:
+    r"""Delimited text with a header; null is ``\N``, times keep their microseconds, and texts their outer blanks."""
+    return FileTables(folder, "csv", {"sep": sep, "header": True, "quote": '"', "escape": '"', "nullValue": "\\N", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+                                      "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, **options})
+
+
+@dataclass(frozen=True)
+class CatalogTables:
+    """Input tables registered in a catalog database."""
+
+    database: str
+
+    def read(self, spark: SparkSession, name: str) -> DataFrame:
+        return spark.table(f"{self.database}.{name}")
+
+
+def read_table(spark: SparkSession, data_dir: str | FileTables | CatalogTables, name: str) -> DataFrame:
+    """Read one input table with its declared schema.
+
+    ``data_dir`` is the folder of the tables' Parquet files, or says where else and how they are stored; so every
+    job runs on delimited text or on catalog tables as well.
+    """
+    if not isinstance(data_dir, str):
+        return data_dir.read(spark, name)
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
