@@ -6,7 +6,9 @@ import base64
 import binascii
 import re
 import zlib
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
+from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,11 +23,13 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _WORDS = (b"password", b"passwd", b"secret", b"token", b"apikey", b"api_key")
 
-_ESCAPE = re.compile(r"%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|&#[0-9]{1,7};")
-_ESCAPED = re.compile(r"\S*(?:%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|&#[0-9]{1,7};)\S*")
+# URL, JSON and HTML escapes, and line ends inside wrapped base64, which stand for nothing.
+_ESCAPE = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\x[0-9A-Fa-f]{2})+|\\u[0-9A-Fa-f]{4}|\\[\"\\/]|&#[0-9]{1,7};|&#[xX][0-9A-Fa-f]{1,6};"
+                     r"|&(?:quot|apos|amp|lt|gt|equals|colon|num);|(?<=[A-Za-z0-9+/]{60})\r?\n(?=[A-Za-z0-9+/]+={0,2}(?:\s|$))")
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
-# A packed blob may unfold to this many bytes; what lies beyond is not scanned.
-MOST_UNPACKED = 1 << 26
+# A packed blob is unfolded in pieces of so many bytes, each with the end of the one before it.
+PIECE = 1 << 24
+OVERLAP = 1 << 12
 
 Place = Callable[[int, int], tuple[int, int]]
 
@@ -40,53 +44,63 @@ def direct_secrets(text: str) -> Iterator[tuple[int, int, int]]:
     yield from ((m.start(), 2, m.end()) for m in _HEX.finditer(text))
 
 
-def _unescaped(token: str) -> tuple[str, list[int]]:
-    """The token with its escapes resolved, and where each character began."""
-    raw, at, end = bytearray(), [], 0
-    for m in _ESCAPE.finditer(token):
-        for i in range(end, m.start()):
-            piece = token[i].encode("utf-8", "replace")
-            raw += piece
-            at += [i] * len(piece)
-        code = m[0]
-        if code[0] == "%" or code[1] == "x":
-            piece = bytes([int(code.lstrip("%\\x") or "0", 16)])
-        else:
-            value = int(code[2:-1]) if code[0] == "&" else int(code[2:], 16)
-            piece = chr(value).encode("utf-8", "replace") if value < 0x110000 else b"?"
-        raw += piece
-        at += [m.start()] * len(piece)
-        end = m.end()
-    for i in range(end, len(token)):
-        piece = token[i].encode("utf-8", "replace")
-        raw += piece
-        at += [i] * len(piece)
-    text = raw.decode("utf-8", "replace")
-    if len(text) == len(raw):
-        return text, [*at, len(token)]
-    places, byte = [], 0
-    for c in text:
-        places.append(at[min(byte, len(at) - 1)])
-        byte += 1 if c == "�" else len(c.encode())
-    return text, [*places, len(token)]
-
-
-def _unpacked(blob: bytes) -> bytes:
-    """The content of a gzip or zlib blob; anything else as it is."""
-    if blob[:2] == b"\x1f\x8b" or (blob[:1] == b"\x78" and len(blob) > 2 and (blob[0] * 256 + blob[1]) % 31 == 0):
-        try:
-            return zlib.decompressobj(47).decompress(blob, MOST_UNPACKED)
-        except zlib.error:
-            pass
-    return blob
+def _unescaped(text: str) -> tuple[str, Place]:
+    """The text with its escapes resolved, and the way back from its spans."""
+    parts, size, end = [], 0, 0
+    # Where each stretch begins, in the new text and in the old one.
+    new, old = [], []
+
+    def add(part: str, start: int) -> None:
+        nonlocal size
+        new.append(size)
+        old.append(start)
+        parts.append(part)
+        size += len(part)
+
+    for m in _ESCAPE.finditer(text):
+        add(text[end:m.start()], end)
+        code, end = m[0], m.end()
+        if code[0] == "&":
+            add(unescape(code), m.start())
+        elif code[0] == "%" or code[:2] == "\\x":
+            width, at = (3 if code[0] == "%" else 4), m.start()
+            for c in bytes.fromhex(code.replace("%", "").replace("\\x", "")).decode("utf-8", "replace"):
+                add(c, min(at, end - width))
+                at += width * (1 if c == "\ufffd" else len(c.encode()))
+        elif code[:2] == "\\u":
+            add(chr(int(code[2:], 16)).encode("utf-8", "replace").decode(), m.start())
+        elif code[0] == "\\":
+            add(code[1], m.start())
+    add(text[end:], end)
+
+    def back(place: int) -> int:
+        i = bisect_right(new, place) - 1
+        return old[i] + place - new[i]
+
+    return "".join(parts), lambda a, b: (back(a), back(b))
+
+
+def _unpacked(blob: bytes) -> Iterator[bytes]:
+    """The content of a gzip or zlib blob and of those that follow it, in overlapping pieces."""
+    tail = b""
+    while blob:
+        unpacker = zlib.decompressobj(47)
+        while not unpacker.eof and blob:
+            try:
+                piece = unpacker.decompress(blob, PIECE)
+            except zlib.error:
+                return
+            blob = unpacker.unconsumed_tail
+            if piece:
+                yield tail + piece
+                tail = (tail + piece)[-OVERLAP:]
+        blob = unpacker.unused_data
 
 
 def _layers(text: str) -> Iterator[tuple[str, Place]]:
     """Texts encoded inside ``text``, each with the way from its spans to those of ``text``."""
-    if "%" in text or "\\" in text or "&#" in text:
-        for m in _ESCAPED.finditer(text):
-            inner, places = _unescaped(m[0])
-            yield inner, lambda a, b, o=m.start(), p=places: (o + p[a], o + p[b])
+    if _ESCAPE.search(text):
+        yield _unescaped(text)
     for m in _BASE64.finditer(text):
         code = m[0].rstrip("=").replace("-", "+").replace("_", "/")
         if len(code) % 4 == 1 or code.isalpha() and (code.islower() or code[1:].islower()):
@@ -95,12 +109,14 @@ def _layers(text: str) -> Iterator[tuple[str, Place]]:
             blob = base64.b64decode(code + "=" * (-len(code) % 4), validate=True)
         except binascii.Error:
             continue
-        plain = _unpacked(blob)
+        if blob[:2] == b"\x1f\x8b" or (blob[:1] == b"\x78" and len(blob) > 2 and (blob[0] * 256 + blob[1]) % 31 == 0):
+            for piece in _unpacked(blob):
+                yield piece.decode("utf-8", "replace"), lambda a, b, o=m.start(), e=m.end(): (o, e)
         try:
-            inner = plain.decode("utf-8")
+            inner = blob.decode("utf-8")
         except UnicodeDecodeError:
             continue
-        if plain is blob and len(inner) == len(blob):
+        if len(inner) == len(blob):
             yield inner, lambda a, b, o=m.start(), e=m.end(): (o + a * 4 // 3, min(e, o + -(-b * 4 // 3)))
         else:
             yield inner, lambda a, b, o=m.start(), e=m.end(): (o, e)
@@ -136,7 +152,8 @@ def scan_secrets(docs: DataFrame, keep: list[str]) -> DataFrame:
 
     Both are arrays of ``start, kind, end`` in order, in characters with the end exclusive;
     kinds are numbers into KINDS. ``direct`` has the secrets that stand in the text as they
-    are, ``secrets`` also those inside encodings. Null and empty texts have none.
+    are, ``secrets`` also those inside encodings. Null and empty texts have none; very long ones
+    are scanned whole, and repeated rows get equal results.
     """
     data = docs.select(F.col("text").cast("string").alias("_text"), *keep)
     spans = ArrayType(StructType([StructField("start", LongType()), StructField("kind", IntegerType()), StructField("end", LongType())]))
