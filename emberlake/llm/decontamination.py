@@ -10,6 +10,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emberlake.llm.tables import free_names
+
 WORDS = 5
 SIMILARITY = 0.75
 SHINGLES_PER_PASS = 200_000
@@ -76,8 +78,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, words: int = WORDS, simi
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """``docs`` without the documents that ``contaminated`` reports."""
+    doc_id, text_hash = free_names(docs, "_id", "_hash")
     leaks = (contaminated(docs, benchmark, **options)
-             .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct())
-    same = (F.col("doc_id").cast("long").eqNullSafe(F.col("_id"))
-            & (F.xxhash64(F.col("text").cast("string")) == F.col("_hash")))
+             .select(F.col("doc_id").alias(doc_id), F.col("text_hash").alias(text_hash)).distinct())
+    same = (F.col("doc_id").cast("long").eqNullSafe(F.col(doc_id))
+            & (F.xxhash64(F.col("text").cast("string")) == F.col(text_hash)))
     return docs.join(leaks, same, "left_anti")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from emberlake.llm.buckets import linked_groups
 from emberlake.llm.hashing import Chunk, Words, mix, sequence_hashes, split_plain_words, text_chunks
-from emberlake.llm.tables import stored
+from emberlake.llm.tables import all_columns, free_names, stored
 
 LEAST_WORDS = 5
 EDIT_SIMILARITY = 0.85
@@ -187,11 +187,12 @@ def drop_repeated_lines(docs: DataFrame, **options) -> DataFrame:
 
     Documents without such lines stay as they are; one that loses all its lines goes.
     """
+    doc_id, text_hash, removed = free_names(docs, "_id", "_hash", "_removed")
     found = repeated_lines(docs, **options).select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("removed").alias("_removed"))
+        F.col("doc_id").alias(doc_id), F.col("text_hash").alias(text_hash), F.col("removed").alias(removed))
     text = F.col("text").cast("string")
-    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_hash"))
-    left = F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("_removed", i))
-    cleaned = F.when(F.col("_removed").isNull(), text).otherwise(F.array_join(left, "\n"))
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col(doc_id)) & (F.xxhash64(text) == F.col(text_hash))
+    left = F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains(removed, i))
+    cleaned = F.when(F.col(removed).isNull(), text).otherwise(F.array_join(left, "\n"))
     return (docs.join(found, same, "left").withColumn("text", cleaned)
-            .where(F.col("_removed").isNull() | (F.trim("text") != "")).select(*docs.columns))
+            .where(F.col(removed).isNull() | (F.trim("text") != "")).select(*all_columns(docs)))

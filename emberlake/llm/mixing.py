@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberlake.llm.tables import stored
+from emberlake.llm.tables import all_columns, free_names, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
@@ -93,19 +93,20 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     stay as they are.
     Rows equal in id, source and text share one decision per copy.
     """
+    doc_id, source, text_hash, size, taken_here, own_hash = free_names(docs, "_id", "_source", "_hash", "_size", "_taken", "_own_hash")
     taken = mix_sources(docs, **options).where("taken > 0")
-    taken = taken.select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("text_hash").alias("_hash"),
-                         F.col("size").alias("_size"), F.col("taken").alias("_taken"))
-    one = docs.withColumn("_hash2", F.xxhash64(F.col("text").cast("string")))
-    one = one.dropDuplicates(["doc_id", "_hash2", "source"])
-    same = (F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").cast("string").eqNullSafe(F.col("_source"))
-            & (F.col("_hash2") == F.col("_hash")))
-    whole = F.floor(F.col("_taken") / F.col("_size")).cast("int")
-    rest = (F.col("_taken") % F.col("_size")).cast("int")
-    parts = F.concat(F.array_repeat(F.col("_size"), whole),
+    taken = taken.select(F.col("doc_id").alias(doc_id), F.col("source").alias(source), F.col("text_hash").alias(text_hash),
+                         F.col("size").alias(size), F.col("taken").alias(taken_here))
+    one = docs.withColumn(own_hash, F.xxhash64(F.col("text").cast("string")))
+    one = one.dropDuplicates(["doc_id", own_hash, "source"])
+    same = (F.col("doc_id").eqNullSafe(F.col(doc_id)) & F.col("source").cast("string").eqNullSafe(F.col(source))
+            & (F.col(own_hash) == F.col(text_hash)))
+    whole = F.floor(F.col(taken_here) / F.col(size)).cast("int")
+    rest = (F.col(taken_here) % F.col(size)).cast("int")
+    parts = F.concat(F.array_repeat(F.col(size), whole),
                      F.when(rest > 0, F.array(rest.cast("long"))).otherwise(F.array().cast("array<long>")))
     pieces = F.regexp_extract_all(F.col("text"), F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
-    text = F.when(F.col("taken") < F.col("_size"),
+    text = F.when(F.col("taken") < F.col(size),
                   F.array_join(F.slice(pieces, 1, F.col("taken").cast("int")), "")).otherwise(F.col("text"))
     out = one.join(taken, same).withColumn("taken", F.explode(parts)).withColumn("text", text)
-    return out.select(*[F.col(f"`{c}`") for c in docs.columns if c != "taken"], "taken")
+    return out.select(*all_columns(docs.drop("taken")), "taken")

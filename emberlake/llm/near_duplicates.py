@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from emberlake.llm.buckets import linked_groups
 from emberlake.llm.hashing import U64, mix, shingle_set, split_words, text_chunks, window_hashes
-from emberlake.llm.tables import stored
+from emberlake.llm.tables import all_columns, free_names, stored
 
 WORDS = 5
 SIMILARITY_PERCENT = 75
@@ -160,10 +160,11 @@ def one_per_group(docs: DataFrame, **options) -> DataFrame:
     Repeated rows are kept once. Rows without an id or without words stay, for they can't be
     linked.
     """
+    doc_id, text_hash = free_names(docs, "_id", "_hash")
     firsts = (near_duplicates(docs, **options).where("group is not null").groupBy("group")
               .agg(F.min(F.struct("doc_id", "text_hash")).alias("k"))
-              .select(F.col("k.doc_id").alias("_id"), F.col("k.text_hash").alias("_hash")))
+              .select(F.col("k.doc_id").alias(doc_id), F.col("k.text_hash").alias(text_hash)))
     text = F.col("text").cast("string")
     alone = F.col("doc_id").isNull() | ~F.coalesce(text, F.lit("")).rlike(r"[^\x20\x09-\x0D]")
-    same = (F.col("doc_id").cast("long") == F.col("_id")) & (F.xxhash64(text) == F.col("_hash"))
-    return docs.where(~alone).join(firsts, same).dropDuplicates(["_id", "_hash"]).select(*docs.columns).union(docs.where(alone))
+    same = (F.col("doc_id").cast("long") == F.col(doc_id)) & (F.xxhash64(text) == F.col(text_hash))
+    return docs.where(~alone).join(firsts, same).dropDuplicates([doc_id, text_hash]).select(*all_columns(docs)).union(docs.where(alone))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from emberlake.session import work_dir
 
@@ -16,3 +17,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """``names`` with underscores added where ``df`` has a column of that name, whatever its case."""
+    taken, out = {c.lower() for c in df.columns}, []
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        out.append(name)
+    return out
+
+
+def all_columns(df: DataFrame) -> list[Column]:
+    """Every column by its exact name, also one with a dot in it."""
+    return [F.col("`" + c.replace("`", "``") + "`") for c in df.columns]
