@@ -141,7 +141,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel, keep: list[str]) ->
 
     def run(batches):
         import regex
-        letters = regex.compile(r"[\p{L}\p{M}]+")
+        letters = regex.compile(r"\p{M}*+\p{L}[\p{L}\p{M}]*")
         m = shared.value
         for batch in batches:
             names, scores = [], []
