@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from emberlake.functions.columns import haversine_miles
 from emberlake.operators import graph
-from emberlake.operators.frames import broadcast_if_small
+from emberlake.operators.frames import broadcast_if_small, top_k
 from emberlake.operators.kmeans import assign, lloyd, weighted_points
+from emberlake.session import publish
 from emberlake.sources.tables import read_table
 from emberlake.sources.trips import parse_us_date, typed_trips
 
@@ -115,14 +116,19 @@ def route_graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     return graph.complete_vertices(v, edges, {"name": "unknown", "landmark": None}), edges
 
 
-def graph_counts(vertices: DataFrame, edges: DataFrame) -> dict[str, int]:
-    """Vertex and edge counts of a graph."""
-    return {"vertices": vertices.count(), "edges": edges.count()}
+def graph_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """Vertex and edge counts of a graph, as rows of ``part, count``."""
+    return (vertices.agg(F.count(F.lit(1)).alias("count")).select(F.lit("vertices").alias("part"), "count")
+            .union(edges.agg(F.count(F.lit(1))).select(F.lit("edges"), "*")))
 
 
 def station_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """In, out and total degree of every vertex with an edge, with its name."""
+    """In, out and total degree of every vertex with an edge, with its name.
+
+    View: ``route_graph_counts``, the numbers of vertices and edges.
+    """
     v, e = route_graph(spark, data_dir)
+    publish(graph_counts(v, e), "route_graph_counts")
     d = graph.degrees(e)
     return (d.join(broadcast_if_small(v.select("id", "name")), "id")
             .select(F.col("id").cast("int").alias("station_id"), "name", "in_degree", "out_degree", "degree"))
@@ -157,9 +163,13 @@ GROUP BY 1, 2, 3, 4
 
 
 def landmark_subgraph(spark: SparkSession, data_dir: str, landmark: str = "Harrowgate") -> DataFrame:
-    """Trips with both ends at stations of ``landmark``."""
+    """Trips with both ends at stations of ``landmark``.
+
+    View: ``landmark_graph_counts``, the numbers of vertices and edges kept.
+    """
     v, e = route_graph(spark, data_dir)
-    _, kept = graph.subgraph(v, e, vertex_pred=F.col("landmark") == F.lit(landmark))
+    inside, kept = graph.subgraph(v, e, vertex_pred=F.col("landmark") == F.lit(landmark))
+    publish(graph_counts(inside, kept), "landmark_graph_counts")
     return kept.select("trip_id", "src", "dst", "duration")
 
 
@@ -216,7 +226,11 @@ SELECT id AS station_id, sum(o) AS trips_out, sum(i) AS trips_in, max(d) AS max_
 
 
 def named_route_graph(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Routes keyed by station ids looked up from the trips' station names (exact match)."""
+    """Routes keyed by station ids looked up from the trips' station names (exact match).
+
+    View: ``unnamed_trips``, how many trips name an unknown station and are left out.
+    """
+    publish(trips_with_unknown_names(spark, data_dir), "unnamed_trips")
     t = trips(spark, data_dir)
     ids = broadcast_if_small(stations(spark, data_dir).select("name", "station_id"))
     a = ids.select(F.col("name").alias("start_station"), F.col("station_id").alias("src"))
@@ -233,13 +247,13 @@ GROUP BY 1, 2
 """
 
 
-def dropped_unknown_names(spark: SparkSession, data_dir: str) -> int:
-    """Number of trips whose start or end station name is not a known station."""
-    t = trips(spark, data_dir)
-    names = broadcast_if_small(stations(spark, data_dir).select("name"))
-    known = (t.join(names.withColumnRenamed("name", "start_station"), "start_station", "left_semi")
-             .join(names.withColumnRenamed("name", "end_station"), "end_station", "left_semi"))
-    return t.count() - known.count()
+def trips_with_unknown_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``trips``: number of trips whose start or end station name is not a known station."""
+    names = broadcast_if_small(stations(spark, data_dir).select("name").distinct())
+    a = names.select(F.col("name").alias("start_station"), F.lit(True).alias("start_known"))
+    b = names.select(F.col("name").alias("end_station"), F.lit(True).alias("end_known"))
+    return (trips(spark, data_dir).join(a, "start_station", "left").join(b, "end_station", "left")
+            .agg(F.count_if(F.expr("start_known is null or end_known is null")).alias("trips")))
 
 
 def nearby_station_pairs(spark: SparkSession, data_dir: str, max_miles: float = 1.0) -> DataFrame:
@@ -281,16 +295,17 @@ def station_pagerank_fixed(spark: SparkSession, data_dir: str, rounds: int = 10)
 
 
 def station_pagerank_converged(spark: SparkSession, data_dir: str, tol: float = 0.001) -> DataFrame:
-    """PageRank of every route-graph vertex to convergence, with station names."""
+    """PageRank of every route-graph vertex to convergence, with station names.
+
+    View: ``top_stations``, the ten of highest rank.
+    """
     v, e = route_graph(spark, data_dir)
     ranks, _ = graph.pagerank_converged(spark, v.select("id"), e.select("src", "dst"), tol)
     names = stations(spark, data_dir).select(F.col("station_id").alias("id"), "name")
-    return (ranks.join(broadcast_if_small(names), "id", "left")
-            .select(F.col("id").cast("int").alias("station_id"), "name", "rank"))
-
-
-def top_ranked_stations(ranks: DataFrame, k: int = 10) -> DataFrame:
-    return ranks.orderBy(F.col("rank").desc(), "station_id").limit(k)
+    out = (ranks.join(broadcast_if_small(names), "id", "left")
+           .select(F.col("id").cast("int").alias("station_id"), "name", "rank"))
+    publish(top_k(out, 10, [F.col("rank").desc(), F.col("station_id")]), "top_stations")
+    return out
 
 
 def _seed_points(points: DataFrame, coords: list[str], k: int, seed: int) -> list[list[float]]:

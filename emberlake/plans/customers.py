@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlake.functions.udfs import register_slug, weighted_median
-from emberlake.operators.frames import broadcast_if_small, running_sums_descending
+from emberlake.operators.frames import broadcast_if_small, running_sums_descending, top_k
 from emberlake.plans.store import lines, orders, order_totals
-from emberlake.session import work_dir
+from emberlake.session import publish, saved, work_dir
 from emberlake.sources.tables import read_table
 
 MASK = "XXXXXXXXX"
@@ -26,8 +26,11 @@ def _clean_text(c: str):
 
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trimmed, null-for-blank customer fields; title-case city, upper-case state,
-    five-digit zero-padded postal code, masked email and password made null."""
+    five-digit zero-padded postal code, masked email and password made null.
+
+    View: ``customer_field_gaps``, how many records lack each field."""
     c = read_table(spark, data_dir, "customers")
+    publish(null_or_blank_counts(c), "customer_field_gaps")
     t = {name: _clean_text(name) for name in CUSTOMER_TEXT}
     zip_ok = t["customer_zipcode"].rlike(r"^[0-9]{1,5}$")
     return c.select(
@@ -46,7 +49,7 @@ def null_or_blank_counts(df: DataFrame) -> DataFrame:
     for f in df.schema.fields:
         cond = F.col(f.name).isNull()
         if f.dataType.simpleString() == "string":
-            cond = cond | (F.trim(F.col(f.name)) == "")
+            cond = cond | F.col(f.name).rlike(r"^\s*$")
         aggs.append(F.count_if(cond).alias(f.name))
     wide = df.agg(*aggs)
     rows = F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.col(f.name).alias("null_or_blank"))
@@ -162,14 +165,31 @@ def purchase_edges(spark: SparkSession, data_dir: str) -> DataFrame:
         "order_id", "customer_id", "weight")
 
 
+def purchase_degrees(edges: DataFrame) -> DataFrame:
+    """``kind, id, in_degree, out_degree`` of every order and customer, highest degrees first.
+
+    Orders and customers number their ids apart, so ``kind`` belongs to the key.
+    """
+    ends = (edges.select(F.lit("order").alias("kind"), F.col("order_id").alias("id"), F.lit(0).alias("i"), F.lit(1).alias("o"))
+            .union(edges.select(F.lit("customer"), "customer_id", F.lit(1), F.lit(0))))
+    return (ends.groupBy("kind", "id").agg(F.sum("i").alias("in_degree"), F.sum("o").alias("out_degree"))
+            .orderBy(F.col("in_degree").desc(), F.col("out_degree").desc(), "kind", "id"))
+
+
 def purchase_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order-to-customer edges weighted by line count, ranked by weight (ties share rank).
 
     Rank is one plus the number of heavier edges: edges are counted per distinct weight,
     those counts are summed from the top down, and every edge takes its rank by a join
-    on its weight, so no window spans all edges.
+    on its weight, so no window spans all edges. Views: ``purchase_graph_counts``,
+    ``heaviest_order`` (by summed weight, of equal ones the first id) and
+    ``purchase_graph_degrees`` (every order and customer, busiest first).
     """
-    edges = purchase_edges(spark, data_dir)
+    edges = saved(purchase_edges(spark, data_dir), "purchase-edges")
+    degrees = publish(purchase_degrees(edges), "purchase_graph_degrees")
+    publish(degrees.agg(F.count(F.lit(1)).alias("vertices"), F.sum("out_degree").alias("edges")), "purchase_graph_counts")
+    publish(top_k(edges.groupBy("order_id").agg(F.sum("weight").alias("weight")), 1, [F.col("weight").desc(), F.col("order_id")]),
+            "heaviest_order")
     per_weight = edges.groupBy("weight").agg(F.count(F.lit(1)).cast("double").alias("n"))
     cum = running_sums_descending(per_weight, "weight", ["n"])
     ranks = cum.select("weight", (F.col("cum_n") - F.col("n") + 1).cast("int").alias("rank_by_weight"))
@@ -185,17 +205,3 @@ e AS (SELECT o.order_id, o.order_customer_id AS customer_id, count(*) AS weight
       GROUP BY 1, 2)
 SELECT *, CAST(rank() OVER (ORDER BY weight DESC) AS INT) AS rank_by_weight FROM e
 """
-
-
-def purchase_graph_report(spark: SparkSession, data_dir: str) -> dict:
-    """Vertex and edge counts, the heaviest order and the top customers by in-degree."""
-    edges = purchase_edges(spark, data_dir)
-    n_orders, n_customers, n_edges = edges.agg(
-        F.count_distinct("order_id"), F.count_distinct("customer_id"), F.count(F.lit(1))).first()
-    heaviest = edges.groupBy("order_id").agg(F.sum("weight").alias("w")).orderBy(
-        F.col("w").desc(), "order_id").first()
-    by_in = (edges.groupBy("customer_id").agg(F.count(F.lit(1)).alias("in_degree"))
-             .orderBy(F.col("in_degree").desc(), "customer_id").limit(10).collect())
-    return {"vertices": n_orders + n_customers, "edges": n_edges,
-            "heaviest_order": None if heaviest is None else (heaviest["order_id"], heaviest["w"]),
-            "top_in_degree": [(r["customer_id"], r["in_degree"]) for r in by_in]}

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from emberlake.operators.kmeans import assign, lloyd, weighted_points
 from emberlake.plans.text import LANGUAGES
+from emberlake.session import publish
 from emberlake.sources.tables import read_table
 
 # Spacing between languages on the x axis of the question vectors.
@@ -82,8 +83,12 @@ def _with_centres(spark: SparkSession, vectors: DataFrame, centres) -> DataFrame
 
 
 def posting_clusters(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """Each answered question of a known language with its cluster and centre."""
-    vectors, centres, _, _ = posting_clustering(spark, data_dir, seed=seed)
+    """Each answered question of a known language with its cluster and centre.
+
+    View: ``posting_cluster_run``, the rounds run and whether the centres came to rest.
+    """
+    vectors, centres, rounds, converged = posting_clustering(spark, data_dir, seed=seed)
+    publish(spark.createDataFrame([(rounds, converged)], "rounds int, converged boolean"), "posting_cluster_run")
     return _with_centres(spark, vectors, centres).select(
         "question_id", "x", "y", "cluster", "centre_x", "centre_y")
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlake.operators.frames import top_k
+from emberlake.session import publish, publish_measures, saved
 from emberlake.sources.tables import read_table
 
 
@@ -83,7 +84,13 @@ def embedding_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def embedding_matrix_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Non-zero entries (i = vec_id, j = position, value) of the embedding matrix."""
+    """Non-zero entries (i = vec_id, j = position, value) of the embedding matrix.
+
+    Views: ``embedding_matrix_shape`` (rows, columns) and ``embedding_matrix_rows``, the matrix
+    as one array per vector.
+    """
+    publish(matrix_shape(spark, data_dir), "embedding_matrix_shape")
+    matrix_rows(spark, data_dir).createOrReplaceTempView("embedding_matrix_rows")
     emb = read_table(spark, data_dir, "embeddings").where(F.col("embedding").isNotNull())
     cells = emb.select(F.col("vec_id").alias("i"), F.posexplode("embedding").alias("j", "value"))
     return (cells.where(F.col("value").isNotNull() & (F.col("value") != 0))
@@ -98,11 +105,11 @@ WHERE value <> 0
 """
 
 
-def matrix_shape(spark: SparkSession, data_dir: str) -> tuple[int, int]:
-    """(rows, columns) of the embedding matrix: max vec_id + 1 and the longest vector."""
-    emb = read_table(spark, data_dir, "embeddings")
-    r, c = emb.agg(F.max("vec_id"), F.max(F.size("embedding"))).first()
-    return (0 if r is None else int(r) + 1), (0 if c is None else max(int(c), 0))
+def matrix_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``rows, columns`` of the embedding matrix: max vec_id + 1 and the longest vector."""
+    return read_table(spark, data_dir, "embeddings").agg(
+        F.coalesce(F.max("vec_id") + 1, F.lit(0)).cast("long").alias("rows"),
+        F.coalesce(F.max(F.when(F.col("embedding").isNotNull(), F.size("embedding"))), F.lit(0)).alias("columns"))
 
 
 def matrix_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,11 +141,12 @@ def embedding_outliers(spark: SparkSession, data_dir: str, dims=(0, 1, 2), remov
     """Squared Mahalanobis scores on standardised dimensions, the ``remove`` highest dropped.
 
     Means, deviations and correlations come from one aggregation; the small correlation
-    matrix is inverted on the driver and the score is a column expression.
+    matrix is inverted on the driver and the score is a column expression. View:
+    ``removed_embeddings``, the dropped rows with their scores.
     """
     scored = mahalanobis_scores(spark, data_dir, dims)
-    worst = top_k(scored, remove, [F.col("score").desc(), F.col("vec_id").desc()]).select("vec_id")
-    return scored.join(F.broadcast(worst), "vec_id", "left_anti")
+    worst = publish(top_k(scored, remove, [F.col("score").desc(), F.col("vec_id").desc()]), "removed_embeddings")
+    return scored.join(F.broadcast(worst.select("vec_id")), "vec_id", "left_anti")
 
 
 def mahalanobis_scores(spark: SparkSession, data_dir: str, dims=(0, 1, 2)) -> DataFrame:
@@ -166,7 +174,11 @@ def mahalanobis_scores(spark: SparkSession, data_dir: str, dims=(0, 1, 2)) -> Da
 
 def embedding_kmeans(spark: SparkSession, data_dir: str, k: int = 10, max_iter: int = 10,
                      seed: int = 42) -> DataFrame:
-    """Spark ML k-means; each vector with its cluster and Euclidean distance to the centre."""
+    """Spark ML k-means; each vector with its cluster and Euclidean distance to the centre.
+
+    Views: ``embedding_centres`` (cluster, centre) and ``embedding_cluster_measures``
+    (within-cluster sum of squares).
+    """
     v, _ = vectors(spark, data_dir)
     x = _as_ml(v)
     model = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="features", predictionCol="cluster").fit(x)
@@ -175,12 +187,19 @@ def embedding_kmeans(spark: SparkSession, data_dir: str, k: int = 10, max_iter:
     assigned = model.transform(x)
     centre = F.element_at(table, F.col("cluster") + 1)
     dist = F.sqrt(F.aggregate(F.zip_with("v", centre, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, t: s + t))
-    return assigned.select("vec_id", F.col("cluster").cast("int").alias("cluster"), dist.alias("distance"))
+    out = saved(assigned.select("vec_id", F.col("cluster").cast("int").alias("cluster"), dist.alias("distance")), "vector-clusters")
+    publish(spark.createDataFrame(list(enumerate(centres)), "cluster int, centre array<double>"), "embedding_centres")
+    squares = out.agg(F.sum(F.col("distance") * F.col("distance"))).first()[0]
+    publish_measures(spark, "embedding_cluster_measures", {"within_cluster_sum_of_squares": squares})
+    return out
 
 
 def embedding_label_classifier(spark: SparkSession, data_dir: str, max_iter: int = 10,
                                train_share: int = 7) -> DataFrame:
-    """Multinomial logistic regression of the label on the vector; held-out predictions."""
+    """Multinomial logistic regression of the label on the vector; held-out predictions.
+
+    View: ``embedding_label_measures`` (weighted F1 and accuracy).
+    """
     v, _ = vectors(spark, data_dir)
     x = _as_ml(v.where(F.col("label").isNotNull())).withColumn("label_text", F.col("label").cast("string"))
     train = x.where(F.pmod("vec_id", F.lit(10)) < train_share)
@@ -190,7 +209,9 @@ def embedding_label_classifier(spark: SparkSession, data_dir: str, max_iter: int
     model = lr.fit(indexer.transform(train))
     back = IndexToString(inputCol="prediction", outputCol="_pred", labels=indexer.labels)
     scored = back.transform(model.transform(indexer.transform(test)))
-    return scored.select("vec_id", "label", F.col("_pred").cast("int").alias("prediction"))
+    out = saved(scored.select("vec_id", "label", F.col("_pred").cast("int").alias("prediction")), "vector-labels")
+    publish_measures(spark, "embedding_label_measures", classifier_metrics(out))
+    return out
 
 
 def classifier_metrics(predictions: DataFrame) -> dict[str, float]:

@@ -1,10 +1,10 @@
-"""Session-level helpers: where jobs keep intermediate files."""
+"""Session-level helpers: where jobs keep intermediate files and side results."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
@@ -19,3 +19,27 @@ def work_dir(spark: SparkSession, name: str) -> str:
         raise RuntimeError(
             "no checkpoint directory set: call spark.sparkContext.setCheckpointDir(shared_path)")
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet in a fresh work folder, and read back from there."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def publish(df: DataFrame, name: str) -> DataFrame:
+    """Saves a side result of a job and offers it as the temporary view ``name``.
+
+    ``spark.table(name)`` reads it for as long as the session lives; a later run of the job
+    replaces the view.
+    """
+    out = saved(df, name)
+    out.createOrReplaceTempView(name)
+    return out
+
+
+def publish_measures(spark: SparkSession, name: str, measures: dict[str, float]) -> DataFrame:
+    """Publishes numbers by name, as rows of ``measure, value``."""
+    rows = [(k, None if v is None else float(v)) for k, v in measures.items()]
+    return publish(spark.createDataFrame(rows, "measure string, value double"), name)

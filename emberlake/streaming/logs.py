@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emberlake.session import work_dir
+from emberlake.session import publish, work_dir
 from emberlake.sources.access_log import parse_lines, space_fields, user_field
 from emberlake.sources.tables import SCHEMAS
 
@@ -139,35 +139,31 @@ def stream_search_word_count(spark: SparkSession, source_dir: str, state_dir: st
     return res.select(F.col("w.start").alias("hour_start"), "word", "count")
 
 
-def _complete_snapshots(spark: SparkSession, agg: DataFrame, name: str, state_dir: str | None,
-                        on_batch=None) -> DataFrame:
-    """Run an all-time aggregation in complete mode; return the last snapshot."""
+def _snapshots(spark: SparkSession, agg: DataFrame, name: str, state_dir: str | None) -> DataFrame:
+    """Run an all-time aggregation in complete mode; return its rows after each ``batch``."""
     checkpoint, out = _dirs(spark, name, state_dir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
-        if on_batch is not None:
-            on_batch(spark.read.parquet(f"{out}/batch={batch_id}"), batch_id)
 
     run_to_end(agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write))
-    written = spark.read.parquet(out)
-    last = written.agg(F.max("batch")).first()[0]
-    return written.where(F.col("batch") == last).drop("batch")
+    return spark.read.parquet(out)
+
+
+def _last_snapshot(snapshots: DataFrame) -> DataFrame:
+    last = snapshots.agg(F.max("batch")).first()[0]
+    return snapshots.where(F.col("batch") == last).drop("batch")
 
 
-def stream_running_user_counts(spark: SparkSession, source_dir: str, state_dir: str | None = None,
-                               users_per_batch: list | None = None) -> DataFrame:
-    """All-time lines per user text; the number of users is recorded after each batch."""
+def stream_running_user_counts(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
+    """All-time lines per user text. View: ``users_per_batch``, the users known after each batch."""
     ls = log_stream(spark, source_dir).dropDuplicates(["file_name", "line_no"])
     u = user_field()
     users = ls.where((F.size(space_fields()) >= 3) & (u != "-")).select(u.alias("user_id"))
     agg = users.groupBy("user_id").agg(F.count(F.lit(1)).alias("requests"))
-
-    def record(snapshot: DataFrame, batch_id: int) -> None:
-        if users_per_batch is not None:
-            users_per_batch.append((batch_id, snapshot.count()))
-
-    return _complete_snapshots(spark, agg, "running-user-counts", state_dir, record)
+    snapshots = _snapshots(spark, agg, "running-user-counts", state_dir)
+    publish(snapshots.groupBy("batch").agg(F.count(F.lit(1)).alias("users")), "users_per_batch")
+    return _last_snapshot(snapshots)
 
 
 def stream_traffic_per_ip(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -181,7 +177,7 @@ def stream_traffic_per_ip(spark: SparkSession, source_dir: str, state_dir: str |
     # All-time totals take lines of any age, so repeats are told by place and not by time.
     good, _ = parse_lines(log_stream(spark, path).dropDuplicates(["file_name", "line_no"]))
     agg = good.groupBy("ip").agg(F.count(F.lit(1)).alias("requests"), F.sum("bytes").alias("bytes"))
-    res = _complete_snapshots(spark, agg, "traffic-per-ip", state_dir)
+    res = _last_snapshot(_snapshots(spark, agg, "traffic-per-ip", state_dir))
     return res.orderBy(F.col("requests").desc(), F.col("bytes").desc(), F.col("ip").asc())
 
 
@@ -202,7 +198,7 @@ def topic_ip_counts(spark: SparkSession, messages: DataFrame, name: str = "topic
     """Lines per IP from a stream of topic messages (binary ``value``, UTF-8 log lines)."""
     lines = messages.select(F.decode(F.col("value"), "UTF-8").alias("line")).where(F.col("line") != "")
     agg = lines.groupBy(F.get(F.split("line", " "), 0).alias("ip")).agg(F.count(F.lit(1)).alias("requests"))
-    return _complete_snapshots(spark, agg, name, state_dir)
+    return _last_snapshot(_snapshots(spark, agg, name, state_dir))
 
 
 def read_topic(spark: SparkSession, servers: str, topic: str) -> DataFrame:
