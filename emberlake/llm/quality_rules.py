@@ -24,6 +24,8 @@ RULES = {
     "word_length": ("try_divide(word_chars, n_words)", 0.25),
 }
 STEPS = 100
+LEVELS = 20
+STRATA = 3
 FALSE_REJECTION = 0.01
 ERROR = 0.05
 
@@ -110,40 +112,71 @@ def base_failed() -> Column:
     return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
 
 
+def rule_path(good: np.ndarray, share: float) -> list[int]:
+    """Cells from which a rule rejects, loosest first, given its histogram of good texts.
+
+    The first half approaches the highest cell with a good text from above; the second lets the
+    rule reject a growing part of them, up to ``share``.
+    """
+    above = np.append(np.cumsum(good[::-1])[::-1], 0)
+    clear = int(np.flatnonzero(above == 0)[0])
+    out = [round(STEPS + 1 - (STEPS + 1 - clear) * i / LEVELS) for i in range(1, LEVELS + 1)]
+    return out + [int(np.flatnonzero(above <= share * above[0] * i / LEVELS)[0]) for i in range(1, LEVELS + 1)]
+
+
+def certified_level(bad: np.ndarray, good: np.ndarray, false_rejection: float, error: float) -> int | None:
+    """The certified level with the largest gap between rejected bad and good texts, if any.
+
+    ``bad`` and ``good`` count texts by the first level that rejects them, with those that no
+    level rejects at the end. Levels are tested in their order and end at the first that fails.
+    """
+    best, level = 0.0, None
+    for i in range(len(good) - 1):
+        lost = int(good[:i + 1].sum())
+        if lost >= false_rejection * good.sum() or at_most(lost, int(good.sum()), false_rejection) > error:
+            break
+        gap = bad[:i + 1].sum() / max(bad.sum(), 1) - lost / good.sum()
+        if gap > best:
+            best, level = gap, i
+    return level
+
+
 def certified_cutoffs(counts: DataFrame, false_rejection: float = FALSE_REJECTION,
                       error: float = ERROR) -> dict[tuple[int, str], float]:
     """Cutoffs by stratum and rule, from labelled rows of ``text_counts`` with ``quality``.
 
     With probability ``1 - error`` over the labelled sample, the rules together reject at most
-    a share ``false_rejection`` of the good texts of every stratum. Each rule gets an equal
-    part of that share; its cutoffs are tested from loose to strict with the exact binomial
-    distribution and end at the first that can't be certified, which needs no correction for
-    the number of cutoffs; ``error`` is divided by the number of strata and rules. Of the
-    certified cutoffs the one with the largest gap between rejected bad and rejected good
-    texts is taken. A rule without evidence has no cutoff.
-
-    All labelled rows count; only their histogram reaches the driver.
+    a share ``false_rejection`` of the good texts of every stratum. Half of the labelled texts,
+    by a hash of their id, set one path of cutoffs for all rules of a stratum, from loose to strict. The
+    other half tests its levels in that order with the exact binomial distribution. The test
+    ends at the first level that can't be certified, which needs no correction for the number of
+    levels and rules; ``error`` is divided by the number of strata. A stratum needs about 410
+    good texts in the testing half before any level can pass at the default limits.
+
+    All labelled rows count; only their histograms reach the driver.
     """
-    labelled = counts.where(~base_failed() & F.col("quality").isin(0, 1))
-    cells = F.array(*[F.struct(F.lit(name).alias("rule"), F.least(F.lit(STEPS), F.floor(F.expr(m) / step)).alias("cell"))
-                      for name, (m, step) in RULES.items()])
-    rows = (labelled.select(_stratum().alias("stratum"), "quality", F.explode(cells).alias("c"))
-            .groupBy("stratum", "c.rule", "quality", "c.cell").count().collect())
-    seen: dict[tuple[int, str], np.ndarray] = {}
-    for r in rows:
-        seen.setdefault((r["stratum"], r["rule"]), np.zeros((2, STEPS + 1), dtype=np.int64))[r["quality"], r["cell"]] += r["count"]
+    cells = F.array(*[F.least(F.lit(STEPS), F.floor(F.coalesce(F.expr(m), F.lit(0.0)) / step)).cast("int") for m, step in RULES.values()])
+    labelled = (counts.where(~base_failed() & F.col("quality").isin(0, 1))
+                .select(_stratum().alias("stratum"), "quality", cells.alias("cells"),
+                        (F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0).alias("tests")))
+    good = np.zeros((STRATA, len(RULES), STEPS + 1), dtype=np.int64)
+    for r in (labelled.where("not tests and quality = 1").select("stratum", F.posexplode("cells").alias("rule", "cell"))
+              .groupBy("stratum", "rule", "cell").count().collect()):
+        good[r["stratum"], r["rule"], r["cell"]] = r["count"]
+    paths = [[rule_path(rule, false_rejection) for rule in stratum] for stratum in good]
+
+    levels = F.get(F.lit(paths), F.col("stratum"))
+    first = F.array_min(F.flatten(F.zip_with(levels, "cells", lambda path, cell: F.transform(
+        path, lambda cutoff, i: F.when(cell >= cutoff, i).otherwise(F.lit(2 * LEVELS))))))
+    seen = np.zeros((STRATA, 2, 2 * LEVELS + 1), dtype=np.int64)
+    for r in labelled.where("tests").groupBy("stratum", "quality", first.alias("level")).count().collect():
+        seen[r["stratum"], r["quality"], r["level"]] = r["count"]
     out = {}
-    for key, cells_ in seen.items():
-        bad, good = cells_.sum(axis=1)
-        best = 0.0
-        for cell in range(STEPS, 0, -1):
-            rejected = cells_[:, cell:].sum(axis=1)
-            allowed = false_rejection / len(RULES)
-            if rejected[1] > allowed * good or at_most(int(rejected[1]), int(good), allowed) > error / (3 * len(RULES)):
-                break
-            gap = rejected[0] / max(bad, 1) - rejected[1] / max(good, 1)
-            if gap > best:
-                best, out[key] = gap, cell * RULES[key[1]][1]
+    for stratum, (bad, fine) in enumerate(seen):
+        level = certified_level(bad, fine, false_rejection, error / STRATA)
+        if level is not None:
+            out |= {(stratum, name): paths[stratum][i][level] * step for i, (name, (_, step)) in enumerate(RULES.items())
+                    if paths[stratum][i][level] <= STEPS}
     return out
 
 
