@@ -11,7 +11,6 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
 SHARE = 1.5
 MOST_EPOCHS = 2
-ROWS_PER_SLICE = 64
 
 
 def word_count(text: Column) -> Column:
@@ -54,9 +53,9 @@ def mix_sources(docs: DataFrame, weights=WEIGHTS, share: float = SHARE, most_epo
     document at the cut gives only its first words. A target beyond the source takes whole
     epochs first.
 
-    Equal ranges of the hash cut a source into slices of about 64 documents. Slices are
-    summed and sorted on their own, and start at the sum of the slices before them, so a
-    source of any size spreads over all tasks. Null and blank texts have no words and
+    Equal ranges of the hash cut a source of n documents into about sqrt(n) slices of as many
+    documents. Slices are summed and sorted on their own, and start at the sum of the slices
+    before them, so neither a slice nor the list of slices of a large source fills a task. Null and blank texts have no words and
     give none; a null source is a source of its own; repeated rows count one by one.
     """
     key = F.xxhash64(F.lit(seed), "doc_id", "text_hash")
@@ -67,7 +66,7 @@ def mix_sources(docs: DataFrame, weights=WEIGHTS, share: float = SHARE, most_epo
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n"))
     targets = source_targets(sources, weights, share, most_epochs).checkpoint()
     same = F.col("d.source").eqNullSafe(F.col("t.source"))
-    slices = F.ceil(F.col("n") / ROWS_PER_SLICE)
+    slices = F.ceil(F.sqrt("n"))
     part = F.floor((F.shiftrightunsigned("key", 11) / F.lit(float(2**53))) * slices)
     placed = (sized.alias("d").join(targets.alias("t"), same)
               .select("d.*", "source_size", "target", part.alias("slice")))
