@@ -45,8 +45,7 @@ def word_parities(hashes: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
 def line_profiles(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """``doc_id, text_hash, line_no, digest, sign`` of each line with enough words.
 
-    ``digest`` is equal for lines with the same words, whatever their case, digits and
-    punctuation; ``sign`` has their number and parities. Lines are numbered from 0 as
+    ``digest`` is equal for lines with the same words, whatever their case and punctuation; ``sign`` has their number and parities. Lines are numbered from 0 as
     ``split`` at line feeds gives them.
     """
     names = ["n", *_PARITIES]

@@ -22,10 +22,8 @@ _FOLDED_CODES = _BYTE_CODES.copy()
 _FOLDED_CODES[65:91] = _BYTE_CODES[97:123]
 _IS_WORD = np.ones(256, dtype=bool)
 _IS_WORD[[9, 10, 11, 12, 13, 32]] = False
-# Letters and digits, and all bytes of characters beyond ASCII; any digit counts as 0.
+# Letters and digits, and all bytes of characters beyond ASCII.
 _IS_PLAIN = np.array([chr(b).isalnum() or b >= 128 for b in range(256)])
-_PLAIN_CODES = _FOLDED_CODES.copy()
-_PLAIN_CODES[48:58] = _BYTE_CODES[48]
 _SHINGLE_FACTORS = _rng.integers(0, 2**64, 64, dtype=np.uint64) | U64(1)
 
 _powers = np.ones(1, dtype=np.uint64)
@@ -144,9 +142,9 @@ def split_words(chunk: Chunk, fold_case: bool = True) -> Words:
 
 
 def split_plain_words(chunk: Chunk) -> Words:
-    """Runs of letters and digits; case counts as equal, and so does any digit."""
+    """Runs of letters and digits; case counts as equal."""
     starts, ends = _runs(_IS_PLAIN[chunk.data], chunk.bounds)
-    hashes = RollingHash(chunk.data, codes=_PLAIN_CODES).slices(starts, ends)
+    hashes = RollingHash(chunk.data, codes=_FOLDED_CODES).slices(starts, ends)
     return Words(starts, ends, hashes, np.searchsorted(starts, chunk.bounds))
 
 
