@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlake.functions.columns import utc_text
-from emberlake.session import work_dir
+from emberlake.session import publish, work_dir
 from emberlake.sources.formats import FORMAT_CODECS, delimited_lines, read_copy, write_copy
 from emberlake.sources.tables import SCHEMAS, STORE_TABLES, read_table
 
@@ -24,20 +24,25 @@ def retail_tables_import(spark: SparkSession, data_dir: str, database: str | Non
     each copy's rows and columns as read back by name.
 
     Without ``overwrite`` a table or folder that already exists is an error. Without a
-    ``database`` the tables go to a new one.
+    ``database`` the tables go to a new one. View: ``store_file_copies``, the rows and columns
+    that the delimited files give when they are read back typed.
     """
     database = database or new_database()
     base = out_dir or work_dir(spark, "store-import")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{base}/warehouse'")
     mode = "overwrite" if overwrite else "errorifexists"
-    rows = []
+    rows, files = [], []
     for name in STORE_TABLES:
         src = read_table(spark, data_dir, name)
         src.write.mode(mode).format("parquet").saveAsTable(f"{database}.{name}")
         delimited_lines(src, "|").write.mode(mode).text(f"{base}/files/{name}")
         back = spark.table(f"{database}.{name}")
         rows.append((name, back.count(), len(back.columns)))
-    return spark.createDataFrame(rows, "table_name string, row_count bigint, column_count int")
+        back = read_copy(spark, f"{base}/files/{name}", "text", SCHEMAS[name])
+        files.append((name, back.count(), len(back.columns)))
+    report = "table_name string, row_count bigint, column_count int"
+    publish(spark.createDataFrame(files, report), "store_file_copies")
+    return spark.createDataFrame(rows, report)
 
 
 def store_catalog_inventory(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:

@@ -3,9 +3,11 @@ mixed delimiters. Each job takes the raw records as a DataFrame or path."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emberlake.session import publish, saved
+
 # Accepted date shapes; a text is good when it ends with one of them (the calendar is
 # not checked).
 DATE_SHAPES = (r"\d{4}-\d{2}-\d{2}$", r"\d{2}/\d{2}/\d{4}$", r"\d{2}-[A-Za-z]{3}-\d{4}$",
@@ -27,29 +29,18 @@ def split_valid_dates(records: DataFrame, text_col: str, out_dir: str | None = N
     return flagged
 
 
-def read_json_records(spark: SparkSession, path: str, schema: str,
-                      corrupt_col: str = "corrupt_record") -> tuple[DataFrame, DataFrame]:
-    """(parsed rows, corrupt lines) of a JSON-lines folder read with a declared schema."""
-    full = f"{schema}, {corrupt_col} STRING"
-    rows = (spark.read.schema(full).option("mode", "PERMISSIVE")
-            .option("columnNameOfCorruptRecord", corrupt_col).json(path))
-    parsed = rows.where(F.col(corrupt_col).isNull()).drop(corrupt_col)
-    # Spark refuses scans that read nothing but the corrupt-record column; keep the
-    # first declared column alongside it.
-    corrupt = rows.where(F.col(corrupt_col).isNotNull()).select(rows.columns[0], corrupt_col)
-    return parsed, corrupt
-
-
-def unparsable_json(rows: DataFrame, text_col: str, schema: str) -> DataFrame:
+def unparsable_json(rows: DataFrame, text_col: str, schema: str, parsed_view: str = "parsed_records") -> DataFrame:
     """Rows whose JSON text does not parse, with the text as ``corrupt_record``.
 
     The other columns come from the row itself, so an id beside the text stays whole however
-    little of the text is left.
+    little of the text is left. Rows that parse are saved apart, in the view ``parsed_view``, with
+    the fields of ``schema``; a field that a text lacks is null.
     """
-    parsed = F.from_json(text_col, f"{schema}, corrupt_record string", {"columnNameOfCorruptRecord": "corrupt_record"})
+    record = F.from_json(text_col, f"{schema}, corrupt_record string", {"columnNameOfCorruptRecord": "corrupt_record"})
     others = [c for c in rows.columns if c != text_col]
-    return (rows.select(*others, parsed.getField("corrupt_record").alias("corrupt_record"))
-            .where(F.col("corrupt_record").isNotNull()))
+    read = saved(rows.select(*others, record.alias("record")), "json-records")
+    publish(read.where("record.corrupt_record is null").select("record.*").drop("corrupt_record"), parsed_view)
+    return read.where("record.corrupt_record is not null").select(*others, "record.corrupt_record")
 
 
 def fill_blank_fields(lines: DataFrame, sep: str = ",", col: str = "value") -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from emberlake.plans import bikes, customers, forum, models, vectors
+from emberlake.plans import bikes, catalog, customers, forum, models, vectors
 from emberlake.streaming import logs
 from tests.oracle import duck, rows_match
 
@@ -185,3 +185,10 @@ def test_users_after_each_batch(spark, scratch):
         got = logs.stream_running_user_counts(spark, f"{scratch}/logs", state)
     assert sorted(tuple(r) for r in got.collect()) == [("ann", 2), ("bob", 1)]
     assert [n for _, n in sorted(rows(spark, "users_per_batch"))] == [1, 2]
+
+
+def test_store_tables_and_files_hold_all_rows(spark, tiny):
+    got = sorted(tuple(r) for r in catalog.retail_tables_import(spark, tiny).collect())
+    con = duck(tiny)
+    assert len(got) == 6 and got == sorted(rows(spark, "store_file_copies"))
+    assert all(n == con.execute(f"SELECT count(*) FROM {name}").fetchone()[0] for name, n, _ in got)
