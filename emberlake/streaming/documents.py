@@ -37,13 +37,13 @@ def score(model: PipelineModel, docs: DataFrame) -> DataFrame:
 
 def stream_document_scoring(spark: SparkSession, data_dir: str, source_dir: str,
                             keywords: Sequence[str] = ("data",), lang: str = "en",
-                            state_dir: str | None = None) -> DataFrame:
+                            state_dir: str | None = None, files_per_batch: int = 1) -> DataFrame:
     """Documents arriving as Parquet files in ``source_dir``, filtered by language and
     keywords, scored by a model trained on the labelled documents of ``data_dir``."""
     base = state_dir or work_dir(spark, "document-scoring")
     model_path = train_polarity_model(spark, data_dir, f"{base}/model")
     model = PipelineModel.load(model_path)
-    docs = (spark.readStream.schema(SCHEMAS["documents"]).option("maxFilesPerTrigger", 1)
+    docs = (spark.readStream.schema(SCHEMAS["documents"]).option("maxFilesPerTrigger", files_per_batch)
             .parquet(source_dir))
     scored = score(model, keyword_filter(docs, lang, keywords))
     run_to_end(scored.writeStream.format("parquet").option("checkpointLocation", f"{base}/checkpoint")
