@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberlake.functions.columns import utc_date, utc_month_start
+from emberlake.operators.frames import dedupe_clustered, spread
 from emberlake.plans.logs import ACCESS_LOG_INGEST_SQL, logged_in_requests
+from emberlake.plans.store import order_partitions
 from emberlake.sources.tables import read_table
 
 
@@ -60,11 +62,12 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     Only order and product ids are read; repeated lines and quantities fall away before the join,
     whose output is combined per pair on the spot.
     """
-    baskets = (read_table(spark, data_dir, "order_items")
-               .select(F.col("order_item_order_id").alias("order_id"), F.col("order_item_product_id").alias("product_id"))
-               .repartition("order_id").distinct())
+    parts = order_partitions(spark, data_dir)
+    baskets = dedupe_clustered(read_table(spark, data_dir, "order_items").select(
+        F.col("order_item_order_id").alias("order_id"), F.col("order_item_product_id").alias("product_id")), "order_id", parts)
     others = baskets.withColumnRenamed("product_id", "other_product_id")
-    pairs = (baskets.join(others, "order_id").where("product_id < other_product_id")
+    pairs = baskets.join(others, "order_id").where("product_id < other_product_id")
+    pairs = ((spread(pairs, parts, "product_id", "other_product_id") if parts else pairs)
              .groupBy("product_id", "other_product_id").agg(F.count(F.lit(1)).alias("orders_together")))
     single = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("product_orders"))
     total = baskets.agg(F.count_distinct("order_id").alias("all_orders"))
