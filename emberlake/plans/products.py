@@ -7,8 +7,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberlake.operators.frames import spread
 from emberlake.plans.logs import ACCESS_LOG_INGEST_SQL, logged_in_requests, requests
-from emberlake.plans.store import ORDERS_CTE, lines, orders
+from emberlake.plans.store import ORDERS_CTE, lines, order_partitions, orders
 from emberlake.sources.tables import read_table
 
 FEATURES = ("price", "units_sold", "page_views", "description_length")
@@ -66,6 +67,8 @@ def viewed_and_bought_products(spark: SparkSession, data_dir: str) -> DataFrame:
     bought = (lines(spark, data_dir, "product_id").join(orders(spark, data_dir, "order_customer_id"), "order_id")
               .select(F.col("order_customer_id").alias("customer_id"), F.col("product_id").alias("bought")))
     both = viewed.unionByName(bought, allowMissingColumns=True)
+    parts = order_partitions(spark, data_dir)
+    both = spread(both, parts, "customer_id") if parts else both
     return both.groupBy("customer_id").agg(F.sort_array(F.collect_list("viewed")).alias("viewed"),
                                            F.sort_array(F.collect_list("bought")).alias("bought"))
 
