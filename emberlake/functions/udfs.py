@@ -7,7 +7,9 @@ batch, not a single value.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from decimal import Decimal
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import SparkSession
@@ -42,16 +44,15 @@ def weighted_median(values: pd.Series, weights: pd.Series) -> Decimal | None:
     Used after values are counted per group, so a group's input is its distinct values,
     not every row.
     """
-    frame = pd.DataFrame({"v": values.astype(object), "w": weights.astype("int64")}).sort_values("v")
-    n = int(frame["w"].sum())
+    # Plain lists: most groups are small, and building a frame takes longer than their sort.
+    pairs = sorted(zip(values.tolist(), weights.tolist()), key=lambda p: (p[0] is None, p[0]))
+    upto = list(accumulate(int(w) for _, w in pairs))
+    n = upto[-1] if upto else 0
     if n == 0:
         return None
-    cum = frame["w"].cumsum().to_numpy()
-    vals = frame["v"].to_list()
 
     def kth(k: int) -> Decimal:
-        import numpy as np
-        return Decimal(vals[int(np.searchsorted(cum, k, side="left"))])
+        return Decimal(pairs[bisect_left(upto, k)][0])
 
     mid = (kth((n + 1) // 2) + kth(n // 2 + 1)) / 2 if n % 2 == 0 else kth((n + 1) // 2)
     return mid.quantize(Decimal("0.001"))
