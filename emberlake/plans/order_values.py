@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlake.functions.columns import MONEY
-from emberlake.functions.randoms import poisson
+from emberlake.functions.randoms import poisson_draws
 from emberlake.operators.positions import with_positions, zip_by_position
 from emberlake.operators.quantiles import approx_quantiles
 from emberlake.plans.store import lines, order_totals, orders
 
 RESAMPLES = 1000
 SEED = 17
+# Orders whose draws are in memory together.
+ROWS_AT_ONCE = 200
 
 
 def product_basket_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,9 +40,23 @@ def order_total_bootstrap(spark: SparkSession, data_dir: str, resamples: int = R
     totals = (lines(spark, data_dir, "subtotal").groupBy("order_id").agg(F.sum("subtotal").alias("total"))
               .join(orders(spark, data_dir, "order_status"), "order_id"))
     means = totals.groupBy(F.col("order_status").alias("status")).agg(F.count(F.lit(1)).alias("orders"), F.avg("total").alias("mean_total"))
-    drawn = (totals.select("order_id", "order_status", "total", F.explode(F.sequence(F.lit(1), F.lit(resamples))).alias("resample"))
-             .withColumn("times", poisson(1, seed, "order_id", "resample")).where("times > 0")
-             .groupBy("order_status", "resample").agg((F.sum(F.col("times") * F.col("total")) / F.sum("times")).alias("mean")))
+
+    def resampled(batches):
+        for batch in batches:
+            for status, rows in batch.groupby("order_status", dropna=False, sort=False):
+                known, value = rows["total"].notna().to_numpy(dtype=np.float64), rows["total"].fillna(0).to_numpy()
+                found = np.zeros((3, resamples))
+                for i in range(0, len(rows), ROWS_AT_ONCE):
+                    some = slice(i, i + ROWS_AT_ONCE)
+                    times = poisson_draws(1, rows["key"].to_numpy()[some], resamples).astype(np.float64)
+                    found += np.stack([np.ones_like(known[some]), known[some], value[some]]) @ times
+                yield pd.DataFrame({"order_status": [None if pd.isna(status) else status], **dict(zip(("times", "known", "sums"), ([f] for f in found)))})
+
+    drawn = (totals.select("order_status", F.xxhash64(F.lit(seed), "order_id").alias("key"), "total")
+             .mapInPandas(resampled, "order_status string, times array<double>, known array<double>, sums array<double>")
+             .select("order_status", F.posexplode(F.arrays_zip("times", "known", "sums")).alias("resample", "of"))
+             .groupBy("order_status", "resample").agg(*[F.sum(f"of.{c}").alias(c) for c in ("times", "known", "sums")]).where("known > 0")
+             .select("order_status", (F.col("sums") / F.col("times")).alias("mean")))
     bounds = drawn.groupBy("order_status").agg(F.percentile("mean", F.array(F.lit(0.025), F.lit(0.975))).alias("p"))
     return (means.join(bounds, F.col("status").eqNullSafe(F.col("order_status")), "left")
             .select("status", "orders", "mean_total", F.get("p", F.lit(0)).alias("lower"), F.get("p", F.lit(1)).alias("upper")))
