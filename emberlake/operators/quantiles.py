@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
+from emberlake.operators.frames import spread
+
 POINTS = 1000
 # Values that a task gathers before it makes states of them.
 HELD = 500_000
@@ -44,11 +46,13 @@ def quantiles_of(values: np.ndarray, weights: np.ndarray, shares: Sequence[float
     return values[np.searchsorted(upto, np.maximum(1, np.ceil(np.array(shares) * upto[-1] - 1e-9)))].tolist()
 
 
-def approx_quantiles(df: DataFrame, keys: Sequence[str], value: str, shares: Sequence[float], points: int = POINTS) -> DataFrame:
+def approx_quantiles(df: DataFrame, keys: Sequence[str], value: str, shares: Sequence[float], points: int = POINTS,
+                     partitions: int | None = None) -> DataFrame:
     """``keys``, ``n`` (values that aren't null) and ``quantiles``, an array in the order of ``shares``.
 
     Groups of up to ``points`` values have exact quantiles. In others, ranks are off by up to one
     part in ``points`` for each of the few merges. Groups without values have no row.
+    States are merged in ``partitions`` partitions, or in the session's number of them.
     """
     keys = list(keys)
 
@@ -83,10 +87,11 @@ def approx_quantiles(df: DataFrame, keys: Sequence[str], value: str, shares: Seq
 
     rows = df.select(*keys, F.col(value).cast("double").alias(value)).where(F.col(value).isNotNull())
     schema = StructType([*rows.schema.fields[:-1], *_STATE.fields])
-    once = (rows.mapInPandas(partial, schema).withColumn("_salt", F.spark_partition_id() % SALTS).groupBy(*keys, "_salt")
+    salted = rows.mapInPandas(partial, schema).withColumn("_salt", F.spark_partition_id() % SALTS)
+    once = (spread(salted, partitions, *keys, "_salt").groupBy(*keys, "_salt")
             .agg(F.collect_list("values").alias("values"), F.collect_list("weights").alias("weights"))
             .select(*keys, merged("values", "weights").alias("s")).select(*keys, "s.*"))
-    return (once.groupBy(*keys).agg(F.collect_list("values").alias("values"), F.collect_list("weights").alias("weights"))
+    return (spread(once, partitions, *keys).groupBy(*keys).agg(F.collect_list("values").alias("values"), F.collect_list("weights").alias("weights"))
             .select(*keys, merged("values", "weights").alias("s"))
             .select(*keys, F.aggregate("s.weights", F.lit(0).cast("long"), lambda a, w: a + w).alias("n"),
                     picked("s.values", "s.weights").alias("quantiles")))

@@ -11,7 +11,7 @@ from emberlake.functions.columns import MONEY
 from emberlake.functions.randoms import poisson_draws
 from emberlake.operators.positions import with_positions, zip_by_position
 from emberlake.operators.quantiles import approx_quantiles
-from emberlake.plans.store import lines, order_totals, orders
+from emberlake.plans.store import lines, order_partitions, order_totals, orders
 
 RESAMPLES = 1000
 SEED = 17
@@ -27,7 +27,7 @@ def product_basket_value_quantiles(spark: SparkSession, data_dir: str) -> DataFr
     sold = lines(spark, data_dir, "product_id", "subtotal")
     totals = sold.groupBy("order_id").agg(F.sum("subtotal").alias("total"))
     baskets = sold.select("order_id", "product_id").distinct().join(totals, "order_id")
-    found = approx_quantiles(baskets, ["product_id"], "total", [0.1, 0.5, 0.9])
+    found = approx_quantiles(baskets, ["product_id"], "total", [0.1, 0.5, 0.9], partitions=order_partitions(spark, data_dir))
     return found.select("product_id", F.col("n").alias("orders"), *[F.get("quantiles", F.lit(i)).alias(p) for i, p in enumerate(("p10", "p50", "p90"))])
 
 

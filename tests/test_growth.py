@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from emberlake.functions import randoms
 from emberlake.operators.frames import dedupe_clustered, partitions_for
+from emberlake.operators.quantiles import approx_quantiles
 from emberlake.sources.tables import SCHEMAS
 from emberlake.streaming.carts import PARTS, abandoned_carts
 from emberlake.streaming.logs import stream_sliding_ip_counts
@@ -28,6 +29,13 @@ def test_draws_in_arrays_equal_the_column(spark):
     assert (randoms.poisson_draws(2, np.array([r.h for r in rows]), 30) == np.array([r.x for r in rows])).all()
 
 
+def test_quantile_states_are_merged_in_more_partitions(spark):
+    rows = spark.range(1000).select((F.col("id") % 100).alias("k"), "id")
+    found = approx_quantiles(rows, ["k"], "id", [0.5], partitions=25)
+    assert found.rdd.getNumPartitions() == 25
+    assert {(r.k, r.n, *r.quantiles) for r in found.collect()} == {(k, 10, k + 400.0) for k in range(100)}
+
+
 def log_rows(requests):
     """Made-up requests of a day: second, user, IP and path."""
     return [("edge/2024-03-01.log", i, f'{ip} - {user} [01/Mar/2024:{s // 3600:02}:{s // 60 % 60:02}:{s % 60:02} +0000] "GET {path} HTTP/1.1" 200 5')
