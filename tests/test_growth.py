@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from datetime import datetime, timezone
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from emberlake.functions import randoms
 from emberlake.operators.frames import dedupe_clustered, partitions_for
 from emberlake.operators.quantiles import approx_quantiles
+from emberlake.plans.retail import revenue_cube_status_month
 from emberlake.sources.tables import SCHEMAS
 from emberlake.streaming.carts import PARTS, abandoned_carts
 from emberlake.streaming.logs import stream_sliding_ip_counts
@@ -36,6 +38,25 @@ def test_quantile_states_are_merged_in_more_partitions(spark):
     assert {(r.k, r.n, *r.quantiles) for r in found.collect()} == {(k, 10, k + 400.0) for k in range(100)}
 
 
+def test_cube_counts_orders_without_moving_them_for_each_subset(spark, scratch):
+    def write(name, rows):
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{scratch}/{name}.parquet")
+
+    day = datetime(2024, 3, 5, tzinfo=timezone.utc)
+    # Order 1 is listed with two statuses, and has lines of two departments.
+    write("shop_orders", [(1, day, 7, "CLOSED"), (1, day, 7, "COMPLETE"), (2, day, 7, "CLOSED")])
+    write("order_items", [(1, 1, 1, 1, 5.0, 5.0), (2, 1, 2, 1, 7.0, 7.0), (3, 2, 1, 1, 9.0, 9.0), (4, 1, 1, 1, 2.0, 2.0)])
+    write("departments", [(1, "Golf"), (2, "Fitness")])
+    write("categories", [(1, 1, "Clubs"), (2, 2, "Weights")])
+    write("products", [(i, i, "x", "", 5.0, "") for i in (1, 2)])
+    cube = revenue_cube_status_month(spark, scratch)
+    assert "Expand" not in cube._jdf.queryExecution().toString()
+    found = {(r.order_status, r.department_name): (r.order_count, float(r.revenue)) for r in cube.where("grouping_id in (2, 3, 6, 7)").collect()}
+    assert found == {(None, None): (2, 37.0), ("CLOSED", None): (2, 23.0), ("COMPLETE", None): (1, 14.0),
+                     (None, "Golf"): (2, 23.0), (None, "Fitness"): (1, 14.0), ("CLOSED", "Golf"): (2, 16.0),
+                     ("CLOSED", "Fitness"): (1, 7.0), ("COMPLETE", "Golf"): (1, 7.0), ("COMPLETE", "Fitness"): (1, 7.0)}
+
+
 def log_rows(requests):
     """Made-up requests of a day: second, user, IP and path."""
     return [("edge/2024-03-01.log", i, f'{ip} - {user} [01/Mar/2024:{s // 3600:02}:{s // 60 % 60:02}:{s % 60:02} +0000] "GET {path} HTTP/1.1" 200 5')
