@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 from datetime import datetime, timezone
 
@@ -15,7 +16,7 @@ from emberlake.operators.quantiles import approx_quantiles
 from emberlake.plans.retail import revenue_cube_status_month
 from emberlake.sources.tables import SCHEMAS
 from emberlake.streaming.carts import PARTS, abandoned_carts
-from emberlake.streaming.logs import stream_sliding_ip_counts
+from emberlake.streaming.logs import stream_requests_per_ip, stream_sliding_ip_counts, stream_traffic_per_ip
 
 
 def test_larger_tables_get_more_partitions(spark):
@@ -76,6 +77,17 @@ def test_sliding_windows_store_each_line_once(spark, scratch, length, slide):
     assert spark.read.parquet(f"{scratch}/state/out").count() <= len(rows)
 
 
+@pytest.mark.parametrize("job", [stream_requests_per_ip, stream_traffic_per_ip])
+def test_state_of_larger_batches_is_dealt_over_more_partitions(spark, scratch, job):
+    rows = log_rows([(i, "-", f"10.0.0.{i % 5}", "/") for i in range(60)])
+    spark.createDataFrame(rows, SCHEMAS["access_log"]).coalesce(1).write.parquet(f"{scratch}/log")
+    files = int(spark.conf.get("spark.sql.shuffle.partitions")) + 3
+    got = job(spark, f"{scratch}/log", state_dir=f"{scratch}/state", files_per_batch=files)
+    assert got.agg(F.sum("requests")).first()[0] == 60
+    assert len([f for f in os.listdir(f"{scratch}/state/checkpoint/state/0") if f.isdigit()]) == files
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) == files - 3
+
+
 def test_carts_of_many_customers_are_settled_in_groups(spark, scratch):
     rows = log_rows([(i, i, "10.0.0.1", "/cart") for i in range(3000)] + [(3100, i, "10.0.0.1", "/checkout") for i in range(0, 3000, 2)])
     spark.createDataFrame(rows, SCHEMAS["access_log"]).coalesce(1).write.parquet(f"{scratch}/log")
