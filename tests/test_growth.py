@@ -16,7 +16,8 @@ from emberlake.operators.quantiles import approx_quantiles
 from emberlake.plans.retail import revenue_cube_status_month
 from emberlake.sources.tables import SCHEMAS
 from emberlake.streaming.carts import PARTS, abandoned_carts
-from emberlake.streaming.logs import stream_requests_per_ip, stream_sliding_ip_counts, stream_traffic_per_ip
+from emberlake.streaming.logs import (stream_bytes_per_user, stream_requests_per_ip, stream_sliding_ip_counts, stream_top_ips_per_window,
+                                      stream_traffic_per_ip)
 
 
 def test_larger_tables_get_more_partitions(spark):
@@ -88,6 +89,18 @@ def test_state_of_larger_batches_is_dealt_over_more_partitions(spark, scratch, j
     assert int(spark.conf.get("spark.sql.shuffle.partitions")) == files - 3
 
 
+@pytest.mark.parametrize("job", [stream_top_ips_per_window, stream_bytes_per_user, stream_requests_per_ip, stream_traffic_per_ip])
+def test_log_streams_keep_their_state_on_disk(spark, scratch, job):
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    rows = log_rows([(i, 7, f"10.0.0.{i % 5}", "/") for i in range(60)])
+    spark.createDataFrame(rows + rows[:9], SCHEMAS["access_log"]).coalesce(1).write.parquet(f"{scratch}/log")
+    assert job(spark, f"{scratch}/log", state_dir=f"{scratch}/state").agg(F.sum("requests")).first()[0] == 60
+    with open(f"{scratch}/state/checkpoint/offsets/0") as f:
+        assert "RocksDB" in f.read()
+    assert spark.conf.get(name) == before
+
+
 def test_carts_of_many_customers_are_settled_in_groups(spark, scratch):
     rows = log_rows([(i, i, "10.0.0.1", "/cart") for i in range(3000)] + [(3100, i, "10.0.0.1", "/checkout") for i in range(0, 3000, 2)])
     spark.createDataFrame(rows, SCHEMAS["access_log"]).coalesce(1).write.parquet(f"{scratch}/log")
