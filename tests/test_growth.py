@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from emberlake.functions import randoms
 from emberlake.operators.frames import dedupe_clustered, partitions_for
 from emberlake.operators.quantiles import approx_quantiles
+from emberlake.plans import models
 from emberlake.plans.retail import revenue_cube_status_month
 from emberlake.sources.tables import SCHEMAS
 from emberlake.streaming.carts import PARTS, abandoned_carts
@@ -101,6 +102,20 @@ def test_log_streams_keep_their_state_on_disk(spark, scratch, job):
     assert spark.conf.get(name) == before
 
 
+def test_ratings_are_derived_once(spark, monkeypatch):
+    derived = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def rating(i):
+        derived.add(1)
+        return float(i % 5 + 1)
+
+    pairs = spark.range(200).select((F.col("id") % 20).alias("customer_id"), F.floor(F.col("id") / 20).alias("product_id"), rating("id").alias("rating"))
+    monkeypatch.setattr(models, "purchase_ratings", lambda *_: pairs)
+    assert models.purchase_recommendations(spark, "", save=False).count() > 0
+    assert derived.value == 200
+
+
 def test_carts_of_many_customers_are_settled_in_groups(spark, scratch):
     rows = log_rows([(i, i, "10.0.0.1", "/cart") for i in range(3000)] + [(3100, i, "10.0.0.1", "/checkout") for i in range(0, 3000, 2)])
     spark.createDataFrame(rows, SCHEMAS["access_log"]).coalesce(1).write.parquet(f"{scratch}/log")
